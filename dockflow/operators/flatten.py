@@ -18,7 +18,7 @@ from dockflow.functions.columns import (
     weekday_mask,
     whole_list_flag,
 )
-from dockflow.sources.documents import CORRUPT, parse
+from dockflow.sources.documents import CORRUPT, parsed_documents
 
 # (output column, source field, rule, flag token) in output order.
 #   copy    the field as parsed          list   values joined by ','
@@ -125,4 +125,4 @@ def flatten(parsed: DataFrame, doc: str = "doc", key: str = "document_id", match
 
 def flatten_documents(docs: DataFrame, document: str = "document", key: str = "document_id", match: str = "exact") -> DataFrame:
     """Parse then flatten keyed documents; one output row per input row."""
-    return flatten(docs.select(F.col(key), parse(document).alias("doc")), "doc", key, match)
+    return flatten(parsed_documents(docs.select(key, document), document, "doc"), "doc", key, match)

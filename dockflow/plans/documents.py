@@ -150,10 +150,11 @@ def subscriptions_created_per_month(spark: SparkSession, tables_dir: str) -> Dat
 
 NOTIFICATION_CHANNEL_MATRIX_SQL = f"""
 WITH {_SELECTED},
-e AS (SELECT DISTINCT document_id, lower(unnest(json_extract_string(j, '$.events.values[*]'))) AS event FROM sel),
-c AS (SELECT DISTINCT document_id, lower(unnest(json_extract_string(j, '$.notification_types.values[*]'))) AS channel FROM sel)
+r AS (SELECT row_number() OVER () AS rid, * FROM sel),
+e AS (SELECT rid, document_id, lower(unnest(json_extract_string(j, '$.events.values[*]'))) AS event FROM r),
+c AS (SELECT rid, lower(unnest(json_extract_string(j, '$.notification_types.values[*]'))) AS channel FROM r)
 SELECT event, channel, count(DISTINCT document_id) AS subscriptions
-FROM e JOIN c USING (document_id) WHERE event IS NOT NULL AND channel IS NOT NULL GROUP BY event, channel
+FROM e JOIN c USING (rid) WHERE event IS NOT NULL AND channel IS NOT NULL GROUP BY event, channel
 """
 
 

@@ -101,25 +101,35 @@ def syntax_error(document: str | Column) -> Column:
     return ~is_blank(d) & probe.isNotNull()
 
 
-def parsed_documents(docs: DataFrame, document: str = "document", into: str = "doc") -> DataFrame:
+def parsed_documents(docs: DataFrame, document: str = "document", into: str = "doc", schema: str | None = None) -> DataFrame:
     """Add the parsed struct ``into`` and the flags ``malformed`` and ``wrong_type``.
 
-    ``malformed``: non-blank text that is not a well-formed JSON object.
-    ``wrong_type``: a well-formed object with a field of the wrong kind.
+    ``malformed``: non-blank text that is not a well-formed JSON object. Its
+    fields are all NULL and ``_corrupt_record`` holds the text (Spark's parser
+    would otherwise keep the fields read before a truncation).
+    ``wrong_type``: a well-formed object with a field of the wrong kind; that
+    field is NULL, its siblings stay.
     The syntax-only parse runs just for rows whose declared parse failed, so a
-    clean document is parsed once.
+    clean document is parsed once. The parse sits in its own projection so the
+    optimizer keeps a single ``from_json`` per row.
     """
-    parsed = docs.withColumn(into, parse(document))
-    struct = F.col(into)
-    corrupt = F.col(f"{into}.{CORRUPT}")
+    schema = schema or subscription_schema()
+    raw = f"_{into}_raw"
+    parsed = docs.withColumn(raw, parse(document, schema))
+    struct = F.col(raw)
+    corrupt = F.col(f"{raw}.{CORRUPT}")
     malformed = (
         F.when(is_blank(document), F.lit(False))
         .when(struct.isNull(), F.lit(True))
         .when(corrupt.isNull(), F.lit(False))
         .otherwise(syntax_error(document))
     )
-    return parsed.withColumn("malformed", malformed).withColumn(
-        "wrong_type", corrupt.isNotNull() & ~F.col("malformed")
+    blank = F.from_json(F.lit("{}"), schema, PARSE_OPTIONS).withField(CORRUPT, F.col(document))
+    return (
+        parsed.withColumn("malformed", malformed)
+        .withColumn("wrong_type", corrupt.isNotNull() & ~F.col("malformed"))
+        .withColumn(into, F.when(F.col("malformed"), blank).otherwise(struct))
+        .drop(raw)
     )
 
 
