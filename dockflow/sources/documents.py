@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import col
+from dockflow.session import scratch_database
 
 SUBSCRIPTION_KEY_MARKER = "subscription_"
 CORRUPT = "_corrupt_record"
@@ -141,3 +142,52 @@ def well_formed_objects(docs: DataFrame, document: str = "document", into: str =
 def list_values(doc: str, field: str) -> Column:
     """The ``values`` array of a list wrapper field."""
     return F.col(f"{doc}.{field}.values")
+
+
+def _one_value_per_key(texts: DataFrame) -> DataFrame:
+    """Rewrite documents that repeat a top-level key so each key occurs once.
+
+    The last occurrence wins, as when parsing. Only such documents are
+    rewritten: their values are re-read as variants, which keeps every value's
+    JSON kind, and serialised again. The key vocabulary of these documents is
+    collected to build the parse schema; it is bounded by the field names in
+    use, not by the number of documents.
+    """
+    keys = F.json_object_keys(F.col("value"))
+    flagged = texts.withColumn("_repeated", F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False)))
+    vocabulary = [
+        r[0] for r in flagged.where("_repeated").select(F.explode(F.json_object_keys("value"))).distinct().collect()
+    ]
+    if not vocabulary:
+        return texts
+    ddl = ", ".join("`{}` variant".format(k.replace("`", "``")) for k in vocabulary)
+    rewritten = F.to_json(F.from_json(F.col("value"), ddl))
+    return flagged.select(F.when(F.col("_repeated"), rewritten).otherwise(F.col("value")).alias("value"))
+
+
+def infer_schema(docs: DataFrame, document: str = "document"):
+    """The union schema of all JSON documents, as Spark's JSON reader infers it.
+
+    Whole numbers become bigint, other numbers double (bigint with double gives
+    double), other mixes string, fields only ever null string; objects become
+    structs of the union of their fields, sorted by name; ``_corrupt_record``
+    appears when some non-blank document is malformed. The documents are
+    written once as text records (separated by an ASCII record separator, so
+    documents may contain line breaks) into a table of a scratch database, read
+    back by the JSON reader, which infers on the executors and merges the
+    per-partition schemas, and the table is dropped again.
+    """
+    spark = docs.sparkSession
+    texts = _one_value_per_key(docs.select(F.col(document).alias("value")).where(F.col("value").isNotNull()))
+    database = scratch_database(spark, "inference")
+    table = f"{database}.documents_text"
+    separator = "\u001e"
+    texts.write.format("text").option("lineSep", separator).saveAsTable(table)
+    try:
+        location = (
+            spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()["data_type"]
+        )
+        return spark.read.option("lineSep", separator).json(location).schema
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"DROP DATABASE IF EXISTS {database}")
