@@ -112,6 +112,8 @@ def write_table(df: DataFrame, name: str, mode: str = "create") -> DataFrame:
         df.write.mode("append").saveAsTable(name)
     else:
         raise ValueError(f"unknown write mode {mode!r}")
+    # Drop any file listing cached for the name before the write or swap.
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -8,7 +8,7 @@ from dockflow.operators.flatten import flatten_documents
 from dockflow.session import scratch_database, unique_suffix, work_path
 from dockflow.sources.documents import select_keys
 from dockflow.sources.tables import DOCUMENT_SCHEMA
-from dockflow.streaming.runner import append_rows, file_stream, run
+from dockflow.streaming.runner import append_rows, file_stream, published, run
 
 DOCUMENTS = "user_documents.parquet"
 
@@ -32,4 +32,4 @@ def subscription_flatten_stream(
     stream = file_stream(spark, tables_dir, DOCUMENT_SCHEMA, pattern, max_files_per_trigger)
     flat = flatten_documents(select_keys(stream))
     run(append_rows(flat, table, checkpoint, f"flatten_{unique_suffix()}"))
-    return spark.table(table)
+    return published(spark, table)

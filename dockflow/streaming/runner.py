@@ -39,6 +39,16 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def published(spark: SparkSession, table: str) -> DataFrame:
+    """The table a stream writes, read in the caller's session.
+
+    Micro-batches write through the stream's own session, so the caller's
+    cached file listing for the table is refreshed first.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def complete_aggregate(result: DataFrame, table: str, checkpoint: str, name: str, once: bool = True) -> StreamingQuery:
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.foreachBatch(publish_complete(table))

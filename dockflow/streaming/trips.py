@@ -11,7 +11,7 @@ from dockflow.functions.columns import trip_time
 from dockflow.operators.changes import HISTORY_COLUMNS, changed_rows, stamp
 from dockflow.session import scratch_database, unique_suffix, work_path
 from dockflow.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA, trips
-from dockflow.streaming.runner import append_rows, complete_aggregate, file_stream, run
+from dockflow.streaming.runner import append_rows, complete_aggregate, file_stream, published, run
 
 OLD_TRIPS = "trip_data.parquet"
 NEW_TRIPS = "trip_data_new.parquet"
@@ -43,7 +43,7 @@ def route_summary_stream(
     table = f"{database}.trip_summary_live"
     stream = file_stream(spark, tables_dir, TRIP_SCHEMA, pattern, max_files_per_trigger)
     run(complete_aggregate(route_counts(stream), table, checkpoint, f"route_summary_{unique_suffix()}"))
-    return spark.table(table)
+    return published(spark, table)
 
 
 def hourly_departures(stream: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def station_hourly_departures_stream(
     table = f"{database}.station_hourly_live"
     stream = file_stream(spark, tables_dir, TRIP_SCHEMA, pattern, max_files_per_trigger)
     run(complete_aggregate(hourly_departures(stream), table, checkpoint, f"hourly_{unique_suffix()}"))
-    return spark.table(table)
+    return published(spark, table)
 
 
 def late_trip_watermark_stream(
@@ -119,7 +119,7 @@ def late_trip_watermark_stream(
         )
     )
     run(append_rows(counts, table, checkpoint, f"late_{unique_suffix()}"))
-    return spark.table(table)
+    return published(spark, table)
 
 
 def trip_change_capture_stream(
@@ -141,7 +141,7 @@ def trip_change_capture_stream(
     new_rows = file_stream(spark, tables_dir, TRIP_SCHEMA, pattern, max_files_per_trigger)
     changes = stamp(changed_rows(trips(spark, tables_dir), new_rows), as_of).select(*HISTORY_COLUMNS)
     run(append_rows(changes, table, checkpoint, f"changes_{unique_suffix()}"))
-    return spark.table(table)
+    return published(spark, table)
 
 
 def trip_dedup_stream(
@@ -162,4 +162,4 @@ def trip_dedup_stream(
     stream = file_stream(spark, tables_dir, TRIP_SCHEMA, pattern, max_files_per_trigger)
     first = stream.dropDuplicates(["trip_id"]).select(*TRIP_COLUMNS)
     run(append_rows(first, table, checkpoint, f"dedup_{unique_suffix()}"))
-    return spark.table(table)
+    return published(spark, table)
