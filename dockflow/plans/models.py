@@ -32,30 +32,41 @@ def held_out() -> F.Column:
     return F.col("trip_id") % 5 == 0
 
 
-def _trip_features(t: DataFrame, station_list: DataFrame) -> DataFrame:
-    """Numeric trip features: time of day and week, stations, distance, postal code kind."""
-    start = checked_broadcast(
-        station_list.select(F.col("station_id").alias("start_terminal"), F.col("lat").alias("slat"), F.col("long").alias("slong"), F.col("dockcount").alias("sdocks"))
-    )
-    end = checked_broadcast(
-        station_list.select(F.col("station_id").alias("end_terminal"), F.col("lat").alias("elat"), F.col("long").alias("elong"))
-    )
+def _trip_features(t: DataFrame, station_list: DataFrame | None = None) -> DataFrame:
+    """Numeric trip features: time of day and week, stations, postal code kind and,
+    when a station list is given, straight-line distance and dock count."""
     st = trip_time("start_date")
     z = zip5("zip_code")
-    x = t.join(start, "start_terminal", "left").join(end, "end_terminal", "left")
-    return x.select(
+    x = t.select(
         "*",
         F.coalesce(F.hour(st), F.lit(-1)).cast("double").alias("f_hour"),
         F.coalesce(iso_weekday(st), F.lit(0)).cast("double").alias("f_weekday"),
         F.coalesce(F.month(st), F.lit(0)).cast("double").alias("f_month"),
-        F.coalesce(haversine_km(F.col("slat"), F.col("slong"), F.col("elat"), F.col("elong")), F.lit(-1.0)).alias("f_km"),
         (F.col("start_terminal") == F.col("end_terminal")).cast("double").alias("f_round_trip"),
         F.col("start_terminal").cast("double").alias("f_start"),
         F.col("end_terminal").cast("double").alias("f_end"),
-        F.coalesce(F.col("sdocks"), F.lit(0)).cast("double").alias("f_docks"),
         F.when(z == "missing", 0.0).when(z == "invalid", 1.0).otherwise(2.0).alias("f_zip_kind"),
         F.coalesce(F.when(z.rlike("^[0-9]{5}$"), z.cast("double")), F.lit(-1.0)).alias("f_zip"),
     )
+    if station_list is None:
+        return x
+    start = checked_broadcast(
+        station_list.select(
+            F.col("station_id").alias("start_terminal"),
+            F.col("lat").alias("slat"),
+            F.col("long").alias("slong"),
+            F.col("dockcount").alias("sdocks"),
+        )
+    )
+    end = checked_broadcast(
+        station_list.select(F.col("station_id").alias("end_terminal"), F.col("lat").alias("elat"), F.col("long").alias("elong"))
+    )
+    placed = x.join(start, "start_terminal", "left").join(end, "end_terminal", "left")
+    return placed.select(
+        "*",
+        F.coalesce(haversine_km(F.col("slat"), F.col("slong"), F.col("elat"), F.col("elong")), F.lit(-1.0)).alias("f_km"),
+        F.coalesce(F.col("sdocks"), F.lit(0)).cast("double").alias("f_docks"),
+    )
 
 
 def _save_metrics(spark: SparkSession, database: str, model: str, metrics: dict[str, float]) -> None:
@@ -64,7 +75,7 @@ def _save_metrics(spark: SparkSession, database: str, model: str, metrics: dict[
     write_table(frame, f"{database}.model_metrics", mode="append")
 
 
-CLASSIFIER_FEATURES = ("f_hour", "f_weekday", "f_month", "f_km", "f_round_trip", "f_start", "f_end", "f_zip_kind", "f_zip", "f_log_duration")
+CLASSIFIER_FEATURES = ("f_hour", "f_weekday", "f_month", "f_round_trip", "f_start", "f_end", "f_zip_kind", "f_zip", "f_log_duration")
 
 
 def rider_type_classifier(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
@@ -75,7 +86,7 @@ def rider_type_classifier(spark: SparkSession, tables_dir: str, database: str |
     """
     database = database or scratch_database(spark, "models")
     t = trips(spark, tables_dir).where(F.col("subscriber_type").isin("Subscriber", "Customer")).distinct()
-    x = _trip_features(t, stations(spark, tables_dir)).withColumn(
+    x = _trip_features(t).withColumn(
         "f_log_duration", F.coalesce(F.log1p(F.greatest(F.col("duration"), F.lit(0))), F.lit(-1.0))
     ).withColumn("label", (F.col("subscriber_type") == "Customer").cast("double"))
     assembler = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="features")
