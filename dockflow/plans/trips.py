@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.columns import haversine_km, iso_weekday, rider_type, trip_time, zip5
 from dockflow.operators.joins import checked_broadcast
+from dockflow.operators.sequence import with_previous
 from dockflow.operators.summary import count_by
 from dockflow.sources.tables import stations, trips
 
@@ -303,31 +304,25 @@ _TRIP_ORDER = (
 )
 
 
-def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bike_relocations(spark: SparkSession, tables_dir: str, num_partitions: int | None = None) -> DataFrame:
     """Staff moves: a bike's next trip starts where its previous trip did not end.
 
-    Rows are de-duplicated, then each bike's trips are ordered by start time and
-    paired with ``lag``. The window is partitioned by bike, so the work spreads
-    over the fleet; a single bike's history is sorted in one task.
+    Rows are de-duplicated, then each trip is paired with the bike's previous
+    trip in (start time, trip_id, remaining columns) order. The pairing is
+    range-partitioned on (bike, order), so a bike with a very long history is
+    split over many tasks instead of being sorted in one.
     """
     d = _timed(spark, tables_dir).where(F.col("bike_number").isNotNull() & F.col("start_time").isNotNull()).distinct()
-    w = Window.partitionBy("bike_number").orderBy(
-        F.col("start_time").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in _TRIP_ORDER]
+    order = [F.col("start_time").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in _TRIP_ORDER]]
+    paired = with_previous(d, ["bike_number"], order, ["trip_id", "end_terminal"], "prev_", num_partitions)
+    moved = paired.where(
+        F.col("prev_bike_number").isNotNull() & (F.col("start_terminal") != F.col("prev_end_terminal"))
     )
-    paired = d.select(
-        "bike_number",
-        "trip_id",
-        "start_terminal",
-        F.lag("end_terminal").over(w).alias("prev_end"),
-        F.lag("trip_id").over(w).alias("prev_trip"),
-        F.lag(F.lit(1)).over(w).alias("has_prev"),
-    )
-    moved = paired.where(F.col("has_prev").isNotNull() & (F.col("start_terminal") != F.col("prev_end")))
     return moved.select(
         F.col("bike_number").alias("bike_id"),
-        F.col("prev_trip").alias("from_trip_id"),
+        F.col("prev_trip_id").alias("from_trip_id"),
         F.col("trip_id").alias("to_trip_id"),
-        F.col("prev_end").alias("from_terminal"),
+        F.col("prev_end_terminal").alias("from_terminal"),
         F.col("start_terminal").alias("to_terminal"),
     )
 

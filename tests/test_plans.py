@@ -31,7 +31,6 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
         lambda s, d: routes.route_summary_frame(tables.trips(s, d)),
         lambda s, d: change_history(tables.trips(s, d), tables.trips_new(s, d), "2024-01-01"),
         lambda s, d: flatten_documents(subscription_documents(s, d)),
-        trips.bike_relocations,
         snapshots.snapshot_full_diff,
         documents.subscriptions_per_account_user,
     ],
@@ -57,3 +56,9 @@ def test_station_lookup_for_per_trip_values_is_broadcast(spark, sf01):
     text = plan(trips.trip_speed_outliers(spark, sf01))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
+
+
+def test_bike_pairing_is_range_partitioned_not_windowed_by_bike(spark, sf01):
+    text = plan(trips.bike_relocations(spark, sf01))
+    assert "rangepartitioning(bike_number" in text.lower()
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text

@@ -140,3 +140,18 @@ def test_route_summary_job_fails_on_rerun(spark, sf001):
     assert first.agg(F.sum("trips")).first()[0] == spark.read.parquet(f"{sf001}/trip_data.parquet").count()
     with pytest.raises(Exception):
         route_summary(spark, sf001, database=db)
+
+
+def test_with_previous_across_partition_boundaries(spark):
+    from dockflow.operators.sequence import with_previous
+
+    # Made-up rows: group 1 is a hot group spanning every partition.
+    rows = [(1, i, i * 10) for i in range(200)] + [(2, i, i) for i in range(5)] + [(None, 0, 7), (None, 1, 8)]
+    df = spark.createDataFrame(rows, "g long, t long, v long")
+    out = with_previous(df, ["g"], [F.col("t").asc()], ["v"], num_partitions=7).collect()
+    got = {(r.g, r.t): r.prev_v for r in out}
+    assert len(out) == len(rows)
+    assert got[(1, 0)] is None and got[(2, 0)] is None and got[(None, 0)] is None
+    assert all(got[(1, i)] == (i - 1) * 10 for i in range(1, 200))
+    assert all(got[(2, i)] == i - 1 for i in range(1, 5))
+    assert got[(None, 1)] == 7
