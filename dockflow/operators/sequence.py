@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,29 +25,35 @@ HEAD = "_head"
 TAIL = "_tail"
 
 
-def _same_group(batch_cols: dict, prev_cols: dict, group: Sequence[str], n: int):
-    same = pa.array([True] * n)
-    for g in group:
-        a, b = batch_cols[g], prev_cols[g]
-        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
-        equal = pc.fill_null(pc.equal(a, b), False)
-        same = pc.and_(same, pc.or_(equal, both_null))
-    return same
-
-
 def _predecessors(group: Sequence[str], carry: Sequence[str], prefix: str, out_schema: pa.Schema):
     """Per task: predecessor columns within the task, and head/tail markers.
 
-    One batch is held back so that the task's last row can be marked as its tail.
+    One batch is held back so that the task's last row can be marked as its
+    tail. The returned function refers only to its closure and to pyarrow, so
+    it is shipped to executors by value and needs no copy of this package there.
     """
     wanted = list(dict.fromkeys([*group, *carry]))
-
-    def mark_tail(batch: pa.RecordBatch) -> pa.RecordBatch:
-        n = batch.num_rows
-        cols = [batch.column(i) for i in range(batch.num_columns - 1)]
-        return pa.RecordBatch.from_arrays(cols + [pa.array([False] * (n - 1) + [True])], schema=out_schema)
+    group = list(group)
+    head_name, tail_name = HEAD, TAIL
 
     def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        def same_group(cols, prev, n):
+            same = pa.array([True] * n)
+            for g in group:
+                a, b = cols[g], prev[g]
+                both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+                equal = pc.fill_null(pc.equal(a, b), False)
+                same = pc.and_(same, pc.or_(equal, both_null))
+            return same
+
+        def mark_tail(batch):
+            n = batch.num_rows
+            cols = [batch.column(i) for i in range(batch.num_columns - 1)]
+            return pa.RecordBatch.from_arrays(cols + [pa.array([False] * (n - 1) + [True])], schema=out_schema)
+
         last = None
         head = True
         held = None
@@ -62,14 +67,14 @@ def _predecessors(group: Sequence[str], carry: Sequence[str], prefix: str, out_s
                 arr = cols[c]
                 first = pa.array([None if last is None else last[c]], type=arr.type)
                 prev[c] = pa.concat_arrays([first, arr.slice(0, n - 1)])
-            same = _same_group(cols, prev, group, n)
+            same = same_group(cols, prev, n)
             if last is None:
                 same = pa.concat_arrays([pa.array([False]), same.slice(1)])
             out = dict(cols)
             for c in wanted:
                 out[prefix + c] = pc.if_else(same, prev[c], pa.nulls(n, type=cols[c].type))
-            out[HEAD] = pa.array([head] + [False] * (n - 1))
-            out[TAIL] = pa.array([False] * n)
+            out[head_name] = pa.array([head] + [False] * (n - 1))
+            out[tail_name] = pa.array([False] * n)
             last = {c: cols[c][n - 1].as_py() for c in wanted}
             head = False
             if held is not None:
