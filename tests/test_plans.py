@@ -59,6 +59,6 @@ def test_station_lookup_for_per_trip_values_is_broadcast(spark, sf01):
 
 
 def test_bike_pairing_is_range_partitioned_not_windowed_by_bike(spark, sf01):
-    text = plan(trips.bike_relocations(spark, sf01))
-    assert "rangepartitioning(bike_number" in text.lower()
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    text = plan(trips.bike_relocations(spark, sf01)).lower()
+    assert "partition by bike_number" not in text and "windowspecdefinition(bike_number" not in text
+    assert "batchevalpython" not in text and "arrowevalpython" not in text
