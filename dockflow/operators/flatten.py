@@ -107,6 +107,12 @@ def _render(doc: str, key: str, source: str | None, rule: str, token: str | None
     raise ValueError(rule)
 
 
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Select the columns of a DDL schema by name, in its order, cast to its types."""
+    fields = [part.split(" ", 1) for part in schema.split(", ")]
+    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in fields])
+
+
 def flatten(parsed: DataFrame, doc: str = "doc", key: str = "document_id", match: str = "exact") -> DataFrame:
     """Render the flat columns from a parsed-document column ``doc``.
 
@@ -115,12 +121,13 @@ def flatten(parsed: DataFrame, doc: str = "doc", key: str = "document_id", match
     """
     if match not in ("exact", "any"):
         raise ValueError("match must be 'exact' or 'any'")
-    return parsed.select(
+    rendered = parsed.select(
         *[
             _render(doc, key, source, rule, token, match).alias(name)
             for name, source, rule, token in FLAT_COLUMNS
         ]
     )
+    return conform(rendered, FLAT_SCHEMA)
 
 
 def flatten_documents(docs: DataFrame, document: str = "document", key: str = "document_id", match: str = "exact") -> DataFrame:

@@ -48,9 +48,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table of the tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+CATALOG_PREFIX = "catalog:"
+
+
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Scan one table of a source.
+
+    ``source`` is either a folder holding ``<name>.parquet`` tables, or
+    ``"catalog:"`` / ``"catalog:<database>"`` to read catalog tables, by bare
+    name in the current database or qualified by the given one.
+    """
+    if source.startswith(CATALOG_PREFIX):
+        database = source[len(CATALOG_PREFIX):]
+        return spark.table(f"{database}.{name}" if database else name)
+    return spark.read.parquet(table_path(source, name))
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,3 +155,13 @@ def test_with_previous_across_partition_boundaries(spark):
     assert all(got[(1, i)] == (i - 1) * 10 for i in range(1, 200))
     assert all(got[(2, i)] == i - 1 for i in range(1, 5))
     assert got[(None, 1)] == 7
+
+
+def test_tables_can_come_from_the_catalog(spark, sf001):
+    from dockflow.plans.trips import round_trip_share
+
+    db = scratch_database(spark, "catalogsource")
+    spark.read.parquet(f"{sf001}/trip_data.parquet").write.saveAsTable(f"{db}.trip_data")
+    from_catalog = sorted(tuple(r) for r in round_trip_share(spark, f"catalog:{db}").collect())
+    from_files = sorted(tuple(r) for r in round_trip_share(spark, sf001).collect())
+    assert from_catalog == from_files
