@@ -27,9 +27,14 @@ def trip_time(c: str | Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in TRIP_TIME_FORMATS])
 
 
+# White space trimmed around values: space, tab, line feed, carriage return,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\u000b\f"
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Remove surrounding white space (any Unicode-agnostic \\s character)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space (the characters in ``WHITE_SPACE``)."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def rider_type(c: str | Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import DAY_NAMES, day_of_epoch_millis, join_list, strip_ws
-from dockflow.sources.documents import parsed_documents, select_keys, well_formed_objects
+from dockflow.sources.documents import is_blank, is_empty_object, parsed_documents, select_keys, well_formed_objects
 from dockflow.session import scratch_database
 from dockflow.sources.tables import documents, write_table
 
@@ -308,9 +308,11 @@ VALIDATION_CODES = (
 def document_problems(docs: DataFrame) -> DataFrame:
     """Each document with ``problems``: sorted codes of the rules it breaks."""
     p = parsed_documents(docs)
-    blank_or_empty = F.col("document").isNull() | (F.regexp_replace(F.col("document"), r"\s", "") == "") | F.col(
-        "document"
-    ).rlike(r"^\s*\{\s*\}\s*$")
+    blank_or_empty = (
+        F.col("document").isNull()
+        | (F.col("doc").isNull() & is_blank("document"))
+        | is_empty_object("document")
+    )
     blocks = F.col("doc.time_blocks.values")
     lower_days = [d.lower() for d in DAY_NAMES]
     rules = {

@@ -119,9 +119,10 @@ def parsed_documents(docs: DataFrame, document: str = "document", into: str = "d
     parsed = docs.withColumn(raw, parse(document, schema))
     struct = F.col(raw)
     corrupt = F.col(f"{raw}.{CORRUPT}")
+    # Blank text is the only non-malformed input without a parsed struct, so the
+    # whole-text blank check runs just for rows the parser returned NULL for.
     malformed = (
-        F.when(is_blank(document), F.lit(False))
-        .when(struct.isNull(), F.lit(True))
+        F.when(struct.isNull(), ~is_blank(document))
         .when(corrupt.isNull(), F.lit(False))
         .otherwise(syntax_error(document))
     )
