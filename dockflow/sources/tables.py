@@ -128,6 +128,28 @@ def write_table(df: DataFrame, name: str, mode: str = "create") -> DataFrame:
     return spark.table(name)
 
 
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as a catalog table hashed into ``buckets`` files by ``key``
+    and sorted by it within each bucket.
+
+    Two tables bucketed the same way on their join key are joined without
+    shuffling either side, which is what repeated snapshot comparisons on
+    trip_id want. Written with the staging swap, so a failed write keeps the
+    previous table.
+    """
+    spark = df.sparkSession
+    staging = f"{name}__staging_{unique_suffix()}"
+    try:
+        df.write.bucketBy(buckets, key).sortBy(key).mode("errorifexists").saveAsTable(staging)
+    except Exception:
+        if table_exists(spark, staging):
+            spark.sql(f"DROP TABLE {staging}")
+        raise
+    _swap_in(spark, staging, name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def run_sql(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
     """Run SQL over DataFrames named as temporary views."""
     for view_name, frame in views.items():

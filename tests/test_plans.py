@@ -62,3 +62,22 @@ def test_bike_pairing_is_range_partitioned_not_windowed_by_bike(spark, sf01):
     text = plan(trips.bike_relocations(spark, sf01)).lower()
     assert "partition by bike_number" not in text and "windowspecdefinition(bike_number" not in text
     assert "batchevalpython" not in text and "arrowevalpython" not in text
+
+
+def test_bucketed_snapshots_join_without_exchange(spark, sf01):
+    from dockflow.session import scratch_database
+
+    db = scratch_database(spark, "bucketed")
+    tables.save_bucketed(tables.trips(spark, sf01), f"{db}.trip_data", "trip_id", 8)
+    tables.save_bucketed(tables.trips_new(spark, sf01), f"{db}.trip_data_new", "trip_id", 8)
+    source = f"catalog:{db}"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = change_history(tables.trips(spark, source), tables.trips_new(spark, source), "2024-01-01")
+        text = plan(df)
+        rows = df.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text
+    assert "Exchange" not in text
+    assert rows == change_history(tables.trips(spark, sf01), tables.trips_new(spark, sf01), "2024-01-01").count()
