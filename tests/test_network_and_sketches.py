@@ -8,7 +8,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from dockflow.operators.graph import connected_components, hop_distances, pagerank, shortest_paths
 from dockflow.plans import network, sketches
