@@ -130,16 +130,21 @@ def trip_change_capture_stream(
     checkpoint: str | None = None,
     pattern: str = NEW_TRIPS,
     max_files_per_trigger: int | None = None,
+    old_source: str | None = None,
 ) -> DataFrame:
     """Append changed trips to the history as newer-snapshot files stream in.
 
     Each micro-batch of new rows is joined with the static older snapshot and
-    the changed pairs are appended through the exactly-once file sink.
+    the changed pairs are appended through the exactly-once file sink. The
+    older snapshot is read from ``old_source`` when given (for example
+    ``catalog:<db>`` holding it bucketed by trip_id, so each batch shuffles only
+    its own rows to the bucket layout), else from ``tables_dir``.
     """
     database, checkpoint = _setup(spark, "change_stream", database, checkpoint)
     table = f"{database}.trip_history"
     new_rows = file_stream(spark, tables_dir, TRIP_SCHEMA, pattern, max_files_per_trigger)
-    changes = stamp(changed_rows(trips(spark, tables_dir), new_rows), as_of).select(*HISTORY_COLUMNS)
+    old_rows = trips(spark, old_source or tables_dir)
+    changes = stamp(changed_rows(old_rows, new_rows), as_of).select(*HISTORY_COLUMNS)
     run(append_rows(changes, table, checkpoint, f"changes_{unique_suffix()}"))
     return published(spark, table)
 

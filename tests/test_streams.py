@@ -46,3 +46,15 @@ def test_flatten_stream_writes_one_row_per_selected_document(spark, sf01):
     out = subscription_flatten_stream(spark, sf01)
     docs = spark.read.parquet(f"{sf01}/user_documents.parquet")
     assert out.count() == docs.where(F.col("document_id").contains("subscription_")).count()
+
+
+def test_change_capture_against_a_bucketed_older_snapshot(spark, sf01):
+    from dockflow.operators.changes import change_history
+    from dockflow.sources.tables import save_bucketed, trips, trips_new
+    from dockflow.streaming.trips import trip_change_capture_stream
+
+    db = scratch_database(spark, "bucketedstream")
+    save_bucketed(trips(spark, sf01), f"{db}.trip_data", "trip_id", 8)
+    out = trip_change_capture_stream(spark, sf01, as_of="2024-01-01", old_source=f"catalog:{db}")
+    expected = change_history(trips(spark, sf01), trips_new(spark, sf01), "2024-01-01")
+    assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in expected.collect())
