@@ -165,3 +165,32 @@ def test_tables_can_come_from_the_catalog(spark, sf001):
     from_catalog = sorted(tuple(r) for r in round_trip_share(spark, f"catalog:{db}").collect())
     from_files = sorted(tuple(r) for r in round_trip_share(spark, sf001).collect())
     assert from_catalog == from_files
+
+
+def test_merge_jobs_are_idempotent_on_rerun(spark, sf001):
+    from collections import Counter
+
+    from dockflow.plans.snapshots import trip_scd2_history, trip_snapshot_upsert
+
+    db = scratch_database(spark, "mergetest")
+    first = Counter(tuple(r) for r in trip_scd2_history(spark, sf001, database=db).collect())
+    second = Counter(tuple(r) for r in trip_scd2_history(spark, sf001, database=db).collect())
+    assert first == second
+    up1 = Counter(tuple(r) for r in trip_snapshot_upsert(spark, sf001, database=db).collect())
+    up2 = Counter(tuple(r) for r in trip_snapshot_upsert(spark, sf001, database=db).collect())
+    assert up1 == up2
+
+
+def test_refresh_and_append_jobs_on_rerun(spark, sf001):
+    from dockflow.plans.history import trip_change_history, trip_change_history_append
+    from dockflow.plans.routes import route_summary_refresh
+
+    db = scratch_database(spark, "reruntest")
+    a = route_summary_refresh(spark, sf001, database=db).count()
+    assert route_summary_refresh(spark, sf001, database=db).count() == a
+    h = trip_change_history(spark, sf001, as_of="2024-01-01", database=db).count()
+    assert trip_change_history(spark, sf001, as_of="2024-01-01", database=db).count() == h
+    db2 = scratch_database(spark, "appendtest")
+    n = trip_change_history_append(spark, sf001, as_of="2024-01-01", database=db2).count()
+    trip_change_history_append(spark, sf001, as_of="2024-01-02", database=db2)
+    assert spark.table(f"{db2}.trip_history").count() == 2 * n
