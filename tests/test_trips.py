@@ -194,3 +194,14 @@ def test_refresh_and_append_jobs_on_rerun(spark, sf001):
     n = trip_change_history_append(spark, sf001, as_of="2024-01-01", database=db2).count()
     trip_change_history_append(spark, sf001, as_of="2024-01-02", database=db2)
     assert spark.table(f"{db2}.trip_history").count() == 2 * n
+
+
+def test_sql_over_named_frames(spark, sf001):
+    from dockflow.sources.tables import run_sql, trips
+
+    out = run_sql(
+        spark,
+        "SELECT count(*) AS n FROM t WHERE start_terminal = end_terminal",
+        t=trips(spark, sf001),
+    ).first()
+    assert out.n == trips(spark, sf001).where("start_terminal = end_terminal").count()
