@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def is_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, small: bool | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
 
     The count stops at ``max_rows + 1`` rows, so the check is cheap even when
     the dimension turns out large; a large one is left to the planner, which
-    then shuffles both sides (sort-merge join, adaptive skew splitting).
+    then shuffles both sides (sort-merge join, adaptive skew splitting). Pass
+    ``small`` when the same source was already checked.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    if small is None:
+        small = is_small(dim, max_rows)
+    return F.broadcast(dim) if small else dim

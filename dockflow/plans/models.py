@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import haversine_km, iso_weekday, trip_time, zip5
-from dockflow.operators.joins import checked_broadcast
+from dockflow.operators.joins import checked_broadcast, is_small
 from dockflow.session import scratch_database, work_path
 from dockflow.sources.tables import stations, trips, write_table
 
@@ -50,16 +50,19 @@ def _trip_features(t: DataFrame, station_list: DataFrame | None = None) -> DataF
     )
     if station_list is None:
         return x
+    small = is_small(station_list)
     start = checked_broadcast(
         station_list.select(
             F.col("station_id").alias("start_terminal"),
             F.col("lat").alias("slat"),
             F.col("long").alias("slong"),
             F.col("dockcount").alias("sdocks"),
-        )
+        ),
+        small=small,
     )
     end = checked_broadcast(
-        station_list.select(F.col("station_id").alias("end_terminal"), F.col("lat").alias("elat"), F.col("long").alias("elong"))
+        station_list.select(F.col("station_id").alias("end_terminal"), F.col("lat").alias("elat"), F.col("long").alias("elong")),
+        small=small,
     )
     placed = x.join(start, "start_terminal", "left").join(end, "end_terminal", "left")
     return placed.select(

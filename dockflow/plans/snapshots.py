@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import differs, strip_ws, trip_time
-from dockflow.operators.joins import checked_broadcast
+from dockflow.operators.joins import checked_broadcast, is_small
 from dockflow.operators.snapshots import column_change_counts, full_diff, scd2_merge, upsert
 from dockflow.session import scratch_database, unique_suffix
 from dockflow.sources.tables import TRIP_COLUMNS, stations, table_exists, trips, trips_new, write_table
@@ -329,8 +329,9 @@ WHERE len(problems) > 0
 def trip_problems(t: DataFrame, station_list: DataFrame) -> DataFrame:
     """Each trip row with ``problems``: the sorted codes of the rules it breaks."""
     names = station_list.select("station_id", "name")
-    start = checked_broadcast(names.select(F.col("station_id").alias("start_terminal"), F.col("name").alias("_sname")))
-    end = checked_broadcast(names.select(F.col("station_id").alias("end_terminal"), F.col("name").alias("_ename")))
+    small = is_small(names)
+    start = checked_broadcast(names.select(F.col("station_id").alias("start_terminal"), F.col("name").alias("_sname")), small=small)
+    end = checked_broadcast(names.select(F.col("station_id").alias("end_terminal"), F.col("name").alias("_ename")), small=small)
     rows_per_id = t.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
     x = t.join(start, "start_terminal", "left").join(end, "end_terminal", "left").join(rows_per_id, "trip_id")
     st, et = trip_time("start_date"), trip_time("end_date")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import haversine_km, iso_weekday, rider_type, trip_time, zip5
-from dockflow.operators.joins import checked_broadcast
+from dockflow.operators.joins import checked_broadcast, is_small
 from dockflow.operators.sequence import with_previous
 from dockflow.operators.summary import count_by
 from dockflow.sources.tables import stations, trips
@@ -234,8 +234,9 @@ def trip_speed_outliers(spark: SparkSession, tables_dir: str, max_kmh: float = 3
     size check) and the trips are never shuffled on their skewed terminals.
     """
     t = trips(spark, tables_dir).where((F.col("duration") > 0) & (F.col("start_terminal") != F.col("end_terminal")))
-    start = checked_broadcast(_positions(spark, tables_dir, "start"))
-    end = checked_broadcast(_positions(spark, tables_dir, "end"))
+    small = is_small(stations(spark, tables_dir))
+    start = checked_broadcast(_positions(spark, tables_dir, "start"), small=small)
+    end = checked_broadcast(_positions(spark, tables_dir, "end"), small=small)
     placed = t.select("trip_id", *TERMINALS, "duration").join(start, "start_terminal").join(end, "end_terminal")
     speed = _distance() / (F.col("duration") / F.lit(3600.0))
     return placed.select("trip_id", *TERMINALS, "duration", speed.alias("speed_kmh")).where(F.col("speed_kmh") > max_kmh)
