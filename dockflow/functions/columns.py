@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,13 +68,13 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def fingerprint(*columns: str) -> Column:
-    """Lower-case hex MD5 of the compact JSON object of the columns, NULL as null.
+def fingerprint(fields: Sequence[tuple[str, Column]]) -> Column:
+    """Lower-case hex MD5 of the compact JSON object of named values, NULL as null.
 
-    Unlike Spark's ``hash``/``xxhash64`` it keeps NULLs and column order, so
+    Unlike Spark's ``hash``/``xxhash64`` it keeps NULLs and field order, so
     ``(NULL, 'a')`` and ``('a', NULL)`` differ and NULL differs from ''.
     """
-    doc = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    doc = F.to_json(F.struct(*[c.alias(name) for name, c in fields]), {"ignoreNullFields": "false"})
     return F.md5(doc)
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.columns import differs
+from dockflow.functions.columns import differs, fingerprint
 
 TRACKED = ("trip_id", "start_date", "duration", "start_station")
 HISTORY_COLUMNS = (
@@ -30,11 +30,6 @@ HISTORY_COLUMNS = (
 )
 
 
-def _fingerprint(fields: Sequence[tuple[str, Column]]) -> Column:
-    doc = F.to_json(F.struct(*[c.alias(name) for name, c in fields]), {"ignoreNullFields": "false"})
-    return F.md5(doc)
-
-
 def first_rows(df: DataFrame, key: str, limit: int) -> DataFrame:
     """The ``limit`` rows of smallest key (a top-k; ties at the cut are arbitrary)."""
     return df.orderBy(F.col(key).asc()).limit(limit)
@@ -69,8 +64,8 @@ def changed_rows(
     return changed.select(
         F.col(key),
         *[F.col(f"{c}_new") for c in others],
-        _fingerprint(old_tuple).alias("hash_key"),
-        _fingerprint(new_tuple).alias("hash_key_new"),
+        fingerprint(old_tuple).alias("hash_key"),
+        fingerprint(new_tuple).alias("hash_key_new"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.columns import haversine_km, iso_weekday, rider_type, trip_time, zip5
 from dockflow.operators.joins import checked_broadcast, is_small
 from dockflow.operators.sequence import with_previous
-from dockflow.operators.summary import count_by
+from dockflow.operators.summary import count_by, ranked
 from dockflow.sources.tables import stations, trips
 
 TERMINALS = ("start_terminal", "end_terminal")
@@ -378,9 +378,8 @@ def commute_peak_routes(spark: SparkSession, tables_dir: str, top: int = 10) ->
         & F.hour("start_time").isin(*PEAK_HOURS)
     )
     routes = count_by(t.select(*TERMINALS), TERMINALS)
-    order = [F.col("trips").desc(), F.col("start_terminal").asc(), F.col("end_terminal").asc()]
-    best = routes.orderBy(*order).limit(top)
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *TERMINALS, "trips")
+    best = ranked(routes, "trips", TERMINALS, top)
+    return best.select(F.col("rank").cast("int"), *TERMINALS, "trips")
 
 
 RUNNING_STATION_TRIPS_SQL = f"""

@@ -140,11 +140,6 @@ def well_formed_objects(docs: DataFrame, document: str = "document", into: str =
     return parsed_documents(docs, document, into).where(F.col(into).isNotNull() & ~F.col("malformed"))
 
 
-def list_values(doc: str, field: str) -> Column:
-    """The ``values`` array of a list wrapper field."""
-    return F.col(f"{doc}.{field}.values")
-
-
 def _one_value_per_key(texts: DataFrame) -> DataFrame:
     """Rewrite documents that repeat a top-level key so each key occurs once.
 
