@@ -58,3 +58,29 @@ def test_change_capture_against_a_bucketed_older_snapshot(spark, sf01):
     out = trip_change_capture_stream(spark, sf01, as_of="2024-01-01", old_source=f"catalog:{db}")
     expected = change_history(trips(spark, sf01), trips_new(spark, sf01), "2024-01-01")
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_watermark_stream_drops_trips_that_arrive_too_late(spark, tmp_path):
+    from dockflow.sources.tables import TRIP_SCHEMA
+    from dockflow.streaming.trips import late_trip_watermark_stream
+
+    def trip(trip_id, start, terminal):
+        # Made-up trips: only the id, start text and terminals matter here.
+        return (trip_id, 600, start, "S", terminal, start, "E", 2, 1, "Subscriber", "95000")
+
+    landing = str(tmp_path / "landing")
+    first = [trip(1, "9/1/2014 8:05", 7), trip(2, "9/1/2014 8:40", 7), trip(3, "9/1/2014 12:10", 7)]
+    spark.createDataFrame(first, TRIP_SCHEMA).coalesce(1).write.parquet(landing)
+    db = scratch_database(spark, "watermark")
+    ckpt = str(tmp_path / "ckpt")
+    late_trip_watermark_stream(spark, landing, lateness="1 hour", database=db, checkpoint=ckpt, pattern="*.parquet")
+    # Arrives after 12:10 was seen: 8:50 is beyond the one-hour limit, 11:30 is not.
+    second = [trip(4, "9/1/2014 8:50", 7), trip(5, "9/1/2014 11:30", 7), trip(6, "9/1/2014 15:00", 7)]
+    spark.createDataFrame(second, TRIP_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    late_trip_watermark_stream(spark, landing, lateness="1 hour", database=db, checkpoint=ckpt, pattern="*.parquet")
+    third = [trip(7, "9/1/2014 20:00", 7)]
+    spark.createDataFrame(third, TRIP_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    out = late_trip_watermark_stream(spark, landing, lateness="1 hour", database=db, checkpoint=ckpt, pattern="*.parquet")
+    hours = {r.window_start.hour: r.departures for r in out.collect()}
+    assert hours[8] == 2
+    assert hours[11] == 1 and hours[12] == 1
