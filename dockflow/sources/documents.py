@@ -102,36 +102,73 @@ def syntax_error(document: str | Column) -> Column:
     return ~is_blank(d) & probe.isNotNull()
 
 
+# Text the JSON reader produces when a string list holds a number, a boolean,
+# an object or an array, matched at the start of any element of the joined
+# lists (elements are joined with the \u0001 control character); only
+# documents with such an element are read again.
+ELEMENT_SEPARATOR = "\u0001"
+NON_TEXT_LOOK = "(?:^|\u0001)(?:-?[0-9]|true(?:\u0001|$)|false(?:\u0001|$)|[\\[{])"
+
+
+def _list_kinds_schema(fields) -> str:
+    return ", ".join(f"`{f}` struct<values:array<variant>>" for f in fields)
+
+
 def parsed_documents(docs: DataFrame, document: str = "document", into: str = "doc", schema: str | None = None) -> DataFrame:
     """Add the parsed struct ``into`` and the flags ``malformed`` and ``wrong_type``.
 
     ``malformed``: non-blank text that is not a well-formed JSON object. Its
     fields are all NULL and ``_corrupt_record`` holds the text (Spark's parser
     would otherwise keep the fields read before a truncation).
-    ``wrong_type``: a well-formed object with a field of the wrong kind; that
-    field is NULL, its siblings stay.
-    The syntax-only parse runs just for rows whose declared parse failed, so a
-    clean document is parsed once. The parse sits in its own projection so the
-    optimizer keeps a single ``from_json`` per row.
+    ``wrong_type``: a well-formed object with a field of the wrong kind (an
+    integer or boolean field holding another kind, a list wrapper that is not
+    an object with an array of its element kind); that field is NULL, its
+    siblings stay, and ``_corrupt_record`` holds the text.
+
+    With no ``schema`` the declared subscription schema is used. The JSON
+    reader turns a number inside a string list into its text, so a document
+    whose list elements look like such text is read a second time with variant
+    elements, which tell a real string from another kind. The syntax-only
+    parse likewise runs just for rows whose declared parse failed, so a clean
+    document is parsed once. Each parse sits in its own projection so the
+    optimizer keeps a single evaluation per row.
     """
-    schema = schema or subscription_schema()
+    lists = STRING_LIST_FIELDS if schema is None else ()
+    declared = schema or subscription_schema()
     raw = f"_{into}_raw"
-    parsed = docs.withColumn(raw, parse(document, schema))
+    kinds = f"_{into}_kinds"
+    parsed = docs.withColumn(raw, parse(document, declared))
     struct = F.col(raw)
+    if lists:
+        joined = F.concat_ws(ELEMENT_SEPARATOR, *[F.col(f"{raw}.{field}.values") for field in lists])
+        parsed = parsed.withColumn(kinds, F.when(joined.rlike(NON_TEXT_LOOK), parse(document, _list_kinds_schema(lists))))
+        rebuilt = F.col(raw)
+        wrong_list = F.lit(False)
+        for field in lists:
+            elements = F.col(f"{kinds}.{field}.values")
+            bad = F.coalesce(
+                F.exists(elements, lambda x: ~F.is_variant_null(x) & (F.schema_of_variant(x) != "STRING")), F.lit(False)
+            )
+            rebuilt = rebuilt.withField(field, F.when(bad, F.lit(None)).otherwise(F.col(f"{raw}.{field}")))
+            wrong_list = wrong_list | bad
+        rebuilt = rebuilt.withField(
+            CORRUPT, F.coalesce(F.col(f"{raw}.{CORRUPT}"), F.when(wrong_list, F.col(document)))
+        )
+        struct = F.when(F.col(kinds).isNull(), F.col(raw)).otherwise(rebuilt)
     corrupt = F.col(f"{raw}.{CORRUPT}")
     # Blank text is the only non-malformed input without a parsed struct, so the
     # whole-text blank check runs just for rows the parser returned NULL for.
     malformed = (
-        F.when(struct.isNull(), ~is_blank(document))
+        F.when(F.col(raw).isNull(), ~is_blank(document))
         .when(corrupt.isNull(), F.lit(False))
         .otherwise(syntax_error(document))
     )
-    blank = F.from_json(F.lit("{}"), schema, PARSE_OPTIONS).withField(CORRUPT, F.col(document))
+    blank = F.from_json(F.lit("{}"), declared, PARSE_OPTIONS).withField(CORRUPT, F.col(document))
     return (
         parsed.withColumn("malformed", malformed)
-        .withColumn("wrong_type", corrupt.isNotNull() & ~F.col("malformed"))
         .withColumn(into, F.when(F.col("malformed"), blank).otherwise(struct))
-        .drop(raw)
+        .withColumn("wrong_type", F.col(f"{into}.{CORRUPT}").isNotNull() & ~F.col("malformed"))
+        .drop(raw, kinds)
     )
 
 

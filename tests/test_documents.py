@@ -177,3 +177,13 @@ def test_schema_inference_rules(spark):
         "s": "string",
         "z": "string",
     }
+
+
+def test_string_list_with_non_string_elements_counts_as_wrong_type(spark):
+    rows = [("a", '{"name":"n","zones":{"values":["z",1]},"events":{"values":["Open"]}}'), ("b", '{"zones":{"values":["z",null]}}')]
+    r = flat(spark, rows)
+    assert r["a"].zones == "" and r["a"].name == "n" and r["a"].event_open is True
+    assert r["a"].corrupt_record == rows[0][1]
+    assert r["b"].zones == "z" and r["b"].corrupt_record is None
+    reasons = {x.document_id: x.reason for x in quarantine_reasons(docs(spark, rows)).collect()}
+    assert reasons == {"a": "wrong_type"}

@@ -44,7 +44,11 @@ def test_key_filter_is_pushed_to_the_scan_and_json_parsed_once(spark, sf01):
     df = flatten_documents(subscription_documents(spark, sf01))
     text = plan(df)
     assert "StringContains(document_id,subscription_)" in text
-    assert text.count("from_json(") <= 2  # the declared parse and the syntax probe of failed rows
+    # The declared parse, plus two re-reads that sit in CASE branches: list
+    # element kinds for documents whose lists look non-textual, and the syntax
+    # probe for documents the declared parse rejected.
+    assert text.count("from_json(") == 3
+    assert text.count("CASE WHEN RLIKE(concat_ws(") == 1
 
 
 def test_trip_scans_read_only_needed_columns(spark, sf01):
