@@ -9,7 +9,7 @@ large share of all subscriptions) is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import DAY_NAMES, day_of_epoch_millis, join_list, strip_ws
@@ -87,14 +87,27 @@ FROM users JOIN en USING (document_id) WHERE u IS NOT NULL GROUP BY u
 
 
 def subscriptions_per_account_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subscriptions per account user, and how many of them are enabled."""
+    """Subscriptions per account user, and how many of them are enabled.
+
+    One pass over the parsed documents: every row yields (key, user, enabled)
+    for each listed user plus (key, NULL, enabled), so the key-level flag sees
+    rows with empty lists too. Pairs are aggregated first; the key's flag is
+    then spread over its aggregated pairs (one row per distinct user of the
+    key), and users are counted with map-side combining.
+    """
     sel = selected(spark, tables_dir)
-    pairs = _elements(sel, "account_users", "account_user").distinct()
-    enabled = sel.groupBy("document_id").agg(F.max(F.coalesce(F.col("doc.enabled"), F.lit(False))).alias("en"))
-    joined = pairs.join(enabled, "document_id")
-    return joined.groupBy("account_user").agg(
+    enabled = F.coalesce(F.col("doc.enabled"), F.lit(False))
+    users = F.concat(
+        F.filter(F.coalesce(F.col("doc.account_users.values"), F.array().cast("array<string>")), lambda u: u.isNotNull()),
+        F.array(F.lit(None).cast("string")),
+    )
+    rows = sel.select("document_id", F.explode(users).alias("account_user"), enabled.alias("en"))
+    pairs = rows.groupBy("document_id", "account_user").agg(F.max("en").alias("en"))
+    key_enabled = F.max("en").over(Window.partitionBy("document_id"))
+    flagged = pairs.withColumn("key_en", key_enabled).where(F.col("account_user").isNotNull())
+    return flagged.groupBy("account_user").agg(
         F.count(F.lit(1)).alias("subscriptions"),
-        F.count(F.when(F.col("en"), 1)).alias("enabled_subscriptions"),
+        F.count(F.when(F.col("key_en"), 1)).alias("enabled_subscriptions"),
     )
 
 
