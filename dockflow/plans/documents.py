@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.columns import DAY_NAMES, day_of_epoch_millis, join_list, strip_ws
 from dockflow.sources.documents import is_blank, is_empty_object, parsed_documents, select_keys, well_formed_objects
-from dockflow.session import scratch_database
+from dockflow.session import checkpoint_root, scratch_database
 from dockflow.sources.tables import documents, write_table
 
 # DuckDB selection of well-formed subscription objects shared by the reference SQL.
@@ -201,13 +201,27 @@ WHERE recipient IS NOT NULL AND recipient <> ''
 
 
 def notification_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (subscription, channel, recipient): user ids and normalised e-mails."""
+    """Distinct (subscription, channel, recipient): user ids and normalised e-mails.
+
+    Both lists are turned into (channel, recipient) pairs in one projection and
+    exploded once, so each document is parsed a single time.
+    """
     sel = selected(spark, tables_dir)
-    users = _elements(sel, "recipientUserIds", "recipient").select("document_id", F.lit("user").alias("channel"), "recipient")
-    emails = _elements(sel, "email_notification_list", "raw").select(
-        "document_id", F.lit("email").alias("channel"), F.lower(strip_ws("raw")).alias("recipient")
-    ).where(F.col("recipient") != "")
-    return users.unionByName(emails).distinct()
+    users = F.transform(
+        F.coalesce(F.col("doc.recipientUserIds.values"), F.array().cast("array<string>")),
+        lambda u: F.struct(F.lit("user").alias("channel"), u.alias("recipient")),
+    )
+    emails = F.transform(
+        F.coalesce(F.col("doc.email_notification_list.values"), F.array().cast("array<string>")),
+        lambda e: F.struct(F.lit("email").alias("channel"), F.lower(strip_ws(e)).alias("recipient")),
+    )
+    pairs = sel.select("document_id", F.explode(F.concat(users, emails)).alias("p")).select(
+        "document_id", "p.channel", "p.recipient"
+    )
+    kept = pairs.where(
+        F.col("recipient").isNotNull() & ((F.col("channel") == "user") | (F.col("recipient") != ""))
+    )
+    return kept.distinct()
 
 
 ENTRY_CODE_ALERT_SUMMARY_SQL = f"""
@@ -284,12 +298,19 @@ def orphan_subscription_users(spark: SparkSession, tables_dir: str) -> DataFrame
     Owners are reduced to distinct ids and anti-joined with the export's keys;
     only the (small) set of missing owners is joined back to the subscriptions,
     so an owner holding a large share of the subscriptions is never a hot
-    join key against the whole export.
+    join key against the whole export. The (key, owner) pairs are checkpointed
+    once, so the documents are parsed a single time.
     """
     sel = selected(spark, tables_dir)
-    owners = sel.select("document_id", F.col("doc.account_user_id").alias("account_user_id")).where(
-        F.col("account_user_id").isNotNull()
-    ).distinct()
+    owners = (
+        sel.select("document_id", F.col("doc.account_user_id").alias("account_user_id"))
+        .where(F.col("account_user_id").isNotNull())
+        .distinct()
+    )
+    # The pairs are read twice below; checkpointing them keeps the documents
+    # from being parsed twice.
+    checkpoint_root(spark)
+    owners = owners.checkpoint(eager=True)
     keys = documents(spark, tables_dir).select(F.col("document_id").alias("account_user_id")).where(
         F.col("account_user_id").isNotNull()
     )
