@@ -69,10 +69,16 @@ SELECT field, count(*) AS documents FROM (
 
 
 def subscription_field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per top-level field name: selected rows where it holds a non-null value."""
-    fields = F.from_json(F.col("document"), "map<string,string>")
-    present = F.map_keys(F.map_filter(fields, lambda k, v: v.isNotNull()))
-    names = selected(spark, tables_dir).select(F.explode(F.array_distinct(present)).alias("field"))
+    """Per top-level field name: selected rows where it holds a non-null value.
+
+    The document is read once, as a map from top-level key to value text: the
+    map is NULL exactly for text that is not a well-formed JSON object, so it
+    both selects the rows and lists their filled fields.
+    """
+    docs = select_keys(documents(spark, tables_dir))
+    fields = docs.select(F.from_json(F.col("document"), "map<string,string>").alias("m")).where(F.col("m").isNotNull())
+    present = F.map_keys(F.map_filter(F.col("m"), lambda k, v: v.isNotNull()))
+    names = fields.select(F.explode(F.array_distinct(present)).alias("field"))
     return names.groupBy("field").agg(F.count(F.lit(1)).alias("documents"))
 
 
