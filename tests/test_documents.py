@@ -187,3 +187,32 @@ def test_string_list_with_non_string_elements_counts_as_wrong_type(spark):
     assert r["b"].zones == "z" and r["b"].corrupt_record is None
     reasons = {x.document_id: x.reason for x in quarantine_reasons(docs(spark, rows)).collect()}
     assert reasons == {"a": "wrong_type"}
+
+
+def test_schema_inference_over_the_export_matches_a_key_union(spark, sf01):
+    import duckdb
+
+    from dockflow.plans.subscriptions import subscription_schema_inference
+
+    got = {r.field: r.data_type for r in subscription_schema_inference(spark, sf01).collect()}
+    con = duckdb.connect()
+    keys = con.sql(
+        f"""
+        SELECT DISTINCT unnest(json_keys(j)) AS k FROM (
+          SELECT CASE WHEN json_valid(document) THEN document::JSON END AS j
+          FROM read_parquet('{sf01}/user_documents.parquet') WHERE contains(document_id, 'subscription_'))
+        WHERE json_type(j) = 'OBJECT'
+        """
+    ).fetchall()
+    malformed = con.sql(
+        f"""
+        SELECT count(*) FROM read_parquet('{sf01}/user_documents.parquet')
+        WHERE contains(document_id, 'subscription_') AND trim(document) <> '' AND NOT json_valid(document)
+        """
+    ).fetchall()[0][0]
+    expected = {k for (k,) in keys} | ({"_corrupt_record"} if malformed else set())
+    assert set(got) == expected
+    assert got["nest_zone_ids"] == "struct<type:string,values:array<bigint>>"
+    assert got["enabled"] == "boolean"
+    assert got["notification_delay_minutes"] == "string"
+    assert got["time_blocks"] == "struct<type:string,values:array<struct<day:string,from_time:string,to_time:string,type:string>>>"
