@@ -1,0 +1,46 @@
+"""Connected components of a graph of links, by alternating large and small stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dockflow.session import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every node but the smallest of its component to that smallest node.
+
+    ``links`` has two columns of one ordered type, a row per link, in any direction;
+    nulls and links to itself are left out. Returns columns ``node`` and ``root``.
+    Each round points neighbours at the smallest node around them, and the loop ends
+    when a round changes nothing. Rounds are checkpointed; nothing comes to the driver
+    but a count and a checksum.
+    """
+    checkpoint_root(links.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct().checkpoint()
+    before = None
+    while (now := edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()) != before:
+        before = now
+        edges = _small_star(_large_star(edges)).checkpoint()
+    return edges
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link all larger neighbours of a node to the smallest of its neighbours and itself."""
+    both = edges.union(edges.select("root", "node")).toDF("at", "to")
+    least = both.groupBy("at").agg(F.min("to").alias("least"))
+    return (
+        both.where(F.col("to") > F.col("at"))
+        .join(least, "at")
+        .select(F.col("to").alias("node"), F.least("least", "at").alias("root"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    others = edges.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
+    return others.union(least.select("node", "least")).toDF("node", "root").distinct()

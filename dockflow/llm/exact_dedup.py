@@ -40,7 +40,7 @@ def mark_exact_duplicates(
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
     added = ["keep_id", "group_size", "kept", "text_sha256"]
-    passed = [c for c in docs.columns if c not in added]
+    passed = [F.col(f"`{c}`") for c in docs.columns if c not in added]
     text = F.coalesce(F.col(text_col), F.lit(""))
     content = normalise(text) if normalise else text
     key = F.concat(F.hex(F.substring(content, 1, PREFIX_CHARS)), F.lit("."), hash_key(content))

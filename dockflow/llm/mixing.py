@@ -105,15 +105,18 @@ def mix_sources(
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """Emit every row as often as its ``copies`` say."""
-    columns = [F.col(f"`{c}`") for c in mixed.columns]
-    once_more = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mixed.where("copies > 0").select(*columns, once_more.alias("__copy")).drop("__copy")
+    return mixed.where("copies > 0").withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("__copy")
 
 
 def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, sized by words."""
+    return repeat_rows(mix_sources(docs.withColumn("__words", word_count("text")), "__words")).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of all sources takes from every document."""
     docs = read_table(spark, tables_dir, "documents")
