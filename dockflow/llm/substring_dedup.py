@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,22 @@ def _in_order(part: pa.Table) -> tuple[list, list[bytes]]:
     return [r[0] for r in rows], [r[1] for r in rows]
 
 
+def _packed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(data)
+
+
+def _unpacked(blobs: pa.ChunkedArray) -> bytes:
+    return b"".join(zstandard.ZstdDecompressor().decompress(b) for b in blobs.to_pylist())
+
+
+def _short(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Five bytes that tell the hashes of one bucket apart, up to rare mistakes.
+
+    A mistake lets a run through that doesn't repeat, which the suffix arrays then find.
+    """
+    return hashes // np.uint64(buckets) & np.uint64((1 << 40) - 1)
+
+
 def _blocks(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts joined to about a megabyte: the first one's place, the bytes and the texts' ends."""
     first, size = 0, 0
@@ -92,7 +110,7 @@ def _by_bucket(values: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
 
 def _repeated_windows(segments: pa.Array, earliest: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For distinct segments laid end to end with a gap: their starts, and the earliest document per window."""
-    sizes = pa.compute.binary_length(segments).to_numpy(zero_copy_only=False).astype(np.int64)
+    sizes = pc.binary_length(segments).to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.cumsum(sizes + 1) - sizes - 1
     source = np.frombuffer(b"\0".join(segments.to_pylist()) + b"\0" * 8, np.uint8)
     text = source[: int(sizes.sum()) + len(sizes)].astype(np.uint16) + np.uint16(2)
@@ -140,46 +158,64 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def table(rows: list[tuple], names: list[str]) -> pa.Table:
         return pa.table({n: pa.array([r[i] for r in rows], kinds.get(n, pa.binary())) for i, n in enumerate(names)})
 
+    def five(values: np.ndarray) -> bytes:
+        return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+    def eight(blob: bytes) -> np.ndarray:
+        wide = np.zeros((len(blob) // 5, 8), np.uint8)
+        wide[:, :5] = np.frombuffer(blob, np.uint8).reshape(-1, 5)
+        return wide.view("<u8").ravel()
+
     def hashes(part: pa.Table) -> pa.Table:
         found = [window_runs(data, ends, length)[2] for _, data, ends in _blocks(_in_order(part)[1])]
         found = np.concatenate([np.empty(0, np.uint64), *found])
         here = part.column("slice")[0].as_py()
-        return table([(b, here, found[at].tobytes()) for b, at in _by_bucket(found, slices)], ["bucket", "slice", "hashes"])
+        rows = [(b, here, five(_short(found[at], slices))) for b, at in _by_bucket(found, slices)]
+        return table(rows, ["bucket", "slice", "hashes"])
 
     def shared(part: pa.Table) -> pa.Table:
-        blobs = [np.frombuffer(b, np.uint64) for b in part.column("hashes").to_pylist()]
+        blobs = [eight(b) for b in part.column("hashes").to_pylist()]
         value, count = np.unique_counts(np.concatenate(blobs))
-        value = value[count > 1]
-        rows = [(s, value[np.isin(value, b)].tobytes()) for s, b in zip(part.column("slice").to_pylist(), blobs)]
-        return table([r for r in rows if r[1]], ["slice", "hashes"])
+        value, bucket = value[count > 1], part.column("bucket")[0].as_py()
+        rows = [(bucket, s, five(value[np.isin(value, b)])) for s, b in zip(part.column("slice").to_pylist(), blobs)]
+        return table([r for r in rows if r[2]], ["bucket", "slice", "hashes"])
 
     def runs(part: pa.Table, known: pa.Table) -> pa.Table:
         names = ["bucket", "slice", "segments", "sizes", "owners", "places"]
         if not len(part) or not len(known):
             return table([], names)
         here, (ids, texts) = part.column("slice")[0].as_py(), _in_order(part)
-        wanted = np.sort(np.concatenate([np.frombuffer(b, np.uint64) for b in known.column("hashes").to_pylist()]))
-        owners, rows = np.array([NO_ID if i is None else i for i in ids], np.int64), []
+        wanted = {b: np.sort(eight(h)) for b, h in zip(known.column("bucket").to_pylist(), known.column("hashes").to_pylist())}
+        owners, found = np.array([NO_ID if i is None else i for i in ids], np.int64), {}
         for first, data, ends in _blocks(texts):
             starts, counts, least = window_runs(data, ends, length)
-            met = wanted[np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)] == least
-            starts, counts, least = starts[met], counts[met], least[met]
             text = np.searchsorted(ends, starts, "right")
             places = np.column_stack([text + first, starts - np.concatenate([[0], ends])[text]])
             sizes = counts + length - 1
             for bucket, at in _by_bucket(least, slices):
-                segments = data[gather(starts[at], sizes[at])].tobytes()
-                rows.append((bucket, here, segments, sizes[at].astype(np.uint8).tobytes(), owners[text[at] + first].tobytes(), places[at].astype(np.int32).tobytes()))
+                if bucket in wanted:
+                    at = at[np.isin(_short(least[at], slices), wanted[bucket])]
+                    found.setdefault(bucket, []).append(
+                        (
+                            data[gather(starts[at], sizes[at])],
+                            sizes[at].astype(np.uint8),
+                            owners[text[at] + first],
+                            places[at].astype(np.int32),
+                        )
+                    )
+        rows = [(b, here, *(_packed(np.concatenate(c).tobytes()) for c in zip(*parts))) for b, parts in found.items()]
         return table(rows, names)
 
     def repeats(part: pa.Table) -> pa.Table:
-        sizes = [np.frombuffer(b, np.uint8).astype(np.int64) for b in part.column("sizes").to_pylist()]
+        sizes = [np.frombuffer(zstandard.ZstdDecompressor().decompress(b), np.uint8) for b in part.column("sizes").to_pylist()]
         here = np.repeat(part.column("slice").to_numpy(), [len(s) for s in sizes])
-        sizes = np.concatenate(sizes)
-        owner = np.frombuffer(b"".join(part.column("owners").to_pylist()), np.int64)
-        place = np.frombuffer(b"".join(part.column("places").to_pylist()), np.int32).reshape(-1, 2)
+        sizes = np.concatenate(sizes).astype(np.int64)
+        if not len(sizes):
+            return table([], ["slice", "spans"])
+        owner = np.frombuffer(_unpacked(part.column("owners")), np.int64)
+        place = np.frombuffer(_unpacked(part.column("places")), np.int32).reshape(-1, 2)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        data = pa.py_buffer(b"".join(part.column("segments").to_pylist()))
+        data = pa.py_buffer(_unpacked(part.column("segments")))
         coded = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), data]).dictionary_encode()
         segment = coded.indices.to_numpy().astype(np.int64)
         earliest = np.full(len(coded.dictionary), NO_ID)
@@ -226,7 +262,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     sliced = texts.groupBy("slice")
     seeds = sliced.applyInArrow(hashes, "bucket int, slice int, hashes binary")
-    known = seeds.groupBy("bucket").applyInArrow(shared, "slice int, hashes binary")
+    known = seeds.groupBy("bucket").applyInArrow(shared, "bucket int, slice int, hashes binary")
     met = sliced.cogroup(known.groupBy("slice")).applyInArrow(
         runs, "bucket int, slice int, segments binary, sizes binary, owners binary, places binary"
     )

@@ -86,6 +86,30 @@ def _name(text: np.ndarray, seeds: np.ndarray, in_order: np.ndarray) -> np.ndarr
     return names
 
 
+def _rank_by_pairs(names: np.ndarray, depth: int) -> np.ndarray:
+    """Rank the suffixes of the string of names, doubling what is compared.
+
+    Only names still tied are sorted again. Each name covers two characters at least.
+    """
+    names, counts = np.append(names + 1, 0), np.bincount(names)
+    ranks = np.concatenate([[0], 1 + np.cumsum(counts) - counts])[names]
+    tied, covered = np.flatnonzero(counts[names[:-1] - 1] > 1), 1
+    while tied.size and 2 * covered < depth + 2:
+        own, following = ranks[tied], ranks[np.minimum(tied + covered, len(ranks) - 1)]
+        order = np.argsort(own * len(ranks) + following)
+        tied, own, following = tied[order], own[order], following[order]
+        new_own = np.concatenate([[True], own[1:] != own[:-1]])
+        new = new_own | np.concatenate([[True], following[1:] != following[:-1]])
+        first = np.flatnonzero(new)
+        at_own = np.flatnonzero(new_own)
+        rank = own[first] + first - at_own[np.searchsorted(at_own, first, "right") - 1]
+        sizes = np.diff(first, append=len(tied))
+        ranks[tied] = np.repeat(rank, sizes)
+        tied = tied[np.repeat(sizes > 1, sizes)]
+        covered *= 2
+    return ranks[:-1]
+
+
 def suffix_array(text: np.ndarray, letters: int, depth: int) -> np.ndarray:
     """Start positions of the suffixes of ``text`` in order.
 
@@ -97,16 +121,7 @@ def suffix_array(text: np.ndarray, letters: int, depth: int) -> np.ndarray:
     rough = _induce(text, smaller, seeds, letters)
     is_seed = np.zeros(len(text), bool)
     is_seed[seeds] = True
-    names = _name(text, seeds, rough[is_seed[rough]])
-    covered = 1
-    # Each substring covers two characters at least; pairs of names double what is compared.
-    while names.max(initial=0) + 1 < len(names) and 2 * covered < depth + 2:
-        following = np.concatenate([names[covered:] + 1, np.zeros(min(covered, len(names)), np.int64)])
-        pairs = names * (len(names) + 2) + following
-        order = np.argsort(pairs)
-        ranked = pairs[order]
-        names[order] = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
-        covered *= 2
+    names = _rank_by_pairs(_name(text, seeds, rough[is_seed[rough]]), depth)
     return _induce(text, smaller, seeds[np.argsort(names, kind="stable")], letters)
 
 
