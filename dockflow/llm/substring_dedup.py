@@ -65,18 +65,18 @@ def window_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
     return starts, np.minimum(np.repeat(counts, pieces) - offset, LONGEST_RUN), least[starts]
 
 
-def _in_order(part: pa.Table) -> tuple[list, list[bytes]]:
+def rows_in_order(part: pa.Table) -> tuple[list, list[bytes]]:
     """Ids and texts of a slice, in an order that doesn't depend on how the rows arrived."""
     rows = list(zip(part.column("id").to_pylist(), [t or b"" for t in part.column("text").to_pylist()]))
     rows.sort(key=lambda r: (r[0] is None, r[0] or 0, r[1]))
     return [r[0] for r in rows], [r[1] for r in rows]
 
 
-def _packed(data: bytes) -> bytes:
+def pack_blob(data: bytes) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(data)
 
 
-def _unpacked(blobs: pa.ChunkedArray) -> bytes:
+def unpack_blobs(blobs: pa.ChunkedArray) -> bytes:
     return b"".join(zstandard.ZstdDecompressor().decompress(b) for b in blobs.to_pylist())
 
 
@@ -99,7 +99,7 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             first, size = at + 1, 0
 
 
-def _by_bucket(values: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+def split_by_bucket(values: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Places of the values in each bucket."""
     bucket = (values % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -167,10 +167,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return wide.view("<u8").ravel()
 
     def hashes(part: pa.Table) -> pa.Table:
-        found = [window_runs(data, ends, length)[2] for _, data, ends in _blocks(_in_order(part)[1])]
+        found = [window_runs(data, ends, length)[2] for _, data, ends in _blocks(rows_in_order(part)[1])]
         found = np.concatenate([np.empty(0, np.uint64), *found])
         here = part.column("slice")[0].as_py()
-        rows = [(b, here, five(_short(found[at], slices))) for b, at in _by_bucket(found, slices)]
+        rows = [(b, here, five(_short(found[at], slices))) for b, at in split_by_bucket(found, slices)]
         return table(rows, ["bucket", "slice", "hashes"])
 
     def shared(part: pa.Table) -> pa.Table:
@@ -184,7 +184,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         names = ["bucket", "slice", "segments", "sizes", "owners", "places"]
         if not len(part) or not len(known):
             return table([], names)
-        here, (ids, texts) = part.column("slice")[0].as_py(), _in_order(part)
+        here, (ids, texts) = part.column("slice")[0].as_py(), rows_in_order(part)
         wanted = {b: np.sort(eight(h)) for b, h in zip(known.column("bucket").to_pylist(), known.column("hashes").to_pylist())}
         owners, found = np.array([NO_ID if i is None else i for i in ids], np.int64), {}
         for first, data, ends in _blocks(texts):
@@ -192,7 +192,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             text = np.searchsorted(ends, starts, "right")
             places = np.column_stack([text + first, starts - np.concatenate([[0], ends])[text]])
             sizes = counts + length - 1
-            for bucket, at in _by_bucket(least, slices):
+            for bucket, at in split_by_bucket(least, slices):
                 if bucket in wanted:
                     at = at[np.isin(_short(least[at], slices), wanted[bucket])]
                     found.setdefault(bucket, []).append(
@@ -203,7 +203,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                             places[at].astype(np.int32),
                         )
                     )
-        rows = [(b, here, *(_packed(np.concatenate(c).tobytes()) for c in zip(*parts))) for b, parts in found.items()]
+        rows = [(b, here, *(pack_blob(np.concatenate(c).tobytes()) for c in zip(*parts))) for b, parts in found.items()]
         return table(rows, names)
 
     def repeats(part: pa.Table) -> pa.Table:
@@ -212,10 +212,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         sizes = np.concatenate(sizes).astype(np.int64)
         if not len(sizes):
             return table([], ["slice", "spans"])
-        owner = np.frombuffer(_unpacked(part.column("owners")), np.int64)
-        place = np.frombuffer(_unpacked(part.column("places")), np.int32).reshape(-1, 2)
+        owner = np.frombuffer(unpack_blobs(part.column("owners")), np.int64)
+        place = np.frombuffer(unpack_blobs(part.column("places")), np.int32).reshape(-1, 2)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        data = pa.py_buffer(_unpacked(part.column("segments")))
+        data = pa.py_buffer(unpack_blobs(part.column("segments")))
         coded = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), data]).dictionary_encode()
         segment = coded.indices.to_numpy().astype(np.int64)
         earliest = np.full(len(coded.dictionary), NO_ID)
@@ -236,11 +236,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             run = np.searchsorted(begin, first, "right") - 1
             start = place[some][run, 1] + first - begin[run]
             spans = np.column_stack([place[some][run, 0], start, start + last - first + length]).astype(np.int32)
-            rows += [(int(s), spans[at].tobytes()) for s, at in _by_bucket(here[some][run].astype(np.uint64), slices)]
+            rows += [(int(s), spans[at].tobytes()) for s, at in split_by_bucket(here[some][run].astype(np.uint64), slices)]
         return table(rows, ["slice", "spans"])
 
     def cleaned(part: pa.Table, spans: pa.Table) -> pa.Table:
-        ids, texts = _in_order(part) if len(part) else ([], [])
+        ids, texts = rows_in_order(part) if len(part) else ([], [])
         found = np.frombuffer(b"".join(spans.column("spans").to_pylist()) if len(spans) else b"", np.int32).reshape(-1, 3)
         found = found[np.argsort(found[:, 0], kind="stable")]
         bounds = np.searchsorted(found[:, 0], np.arange(len(ids) + 1))
