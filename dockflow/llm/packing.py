@@ -183,8 +183,8 @@ def pack_examples(
 
         for part in batches:
             kind = part.column(0).type
-            for start in range(0, part.num_rows, 4096):
-                block = part.slice(start, 4096)
+            for start in range(0, part.num_rows, 2048):
+                block = part.slice(start, 2048)
                 names, texts = block.column(0).to_pylist(), encoder.encode(block.column(1).to_pylist())
                 prompts = encoder.encode(block.column(2).to_pylist()) if has_prompt else [texts[0][:0]] * len(texts)
                 for name, prompt, text in zip(names, prompts, texts):

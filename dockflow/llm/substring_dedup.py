@@ -27,7 +27,7 @@ SEED_BYTES = 16
 LONGEST_RUN = 64
 SLICE_BYTES = 6 << 20
 BLOCK_BYTES = 1 << 20
-SHARD_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -161,6 +161,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def five(values: np.ndarray) -> bytes:
         return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
+    def in_bucket(bucket: np.ndarray, short: np.ndarray) -> np.ndarray:
+        return np.uint64(bucket) << np.uint64(40) | short
+
     def eight(blob: bytes) -> np.ndarray:
         wide = np.zeros((len(blob) // 5, 8), np.uint8)
         wide[:, :5] = np.frombuffer(blob, np.uint8).reshape(-1, 5)
@@ -185,38 +188,49 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         if not len(part) or not len(known):
             return table([], names)
         here, (ids, texts) = part.column("slice")[0].as_py(), rows_in_order(part)
-        wanted = {b: np.sort(eight(h)) for b, h in zip(known.column("bucket").to_pylist(), known.column("hashes").to_pylist())}
+        wanted = np.sort(np.concatenate([in_bucket(b, eight(h)) for b, h in zip(known.column("bucket").to_numpy(), known.column("hashes").to_pylist())]))
         owners, found = np.array([NO_ID if i is None else i for i in ids], np.int64), {}
         for first, data, ends in _blocks(texts):
             starts, counts, least = window_runs(data, ends, length)
+            keys = in_bucket(least % np.uint64(slices), _short(least, slices))
+            met = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+            starts, counts, least = starts[met], counts[met], least[met]
             text = np.searchsorted(ends, starts, "right")
             places = np.column_stack([text + first, starts - np.concatenate([[0], ends])[text]])
             sizes = counts + length - 1
             for bucket, at in split_by_bucket(least, slices):
-                if bucket in wanted:
-                    at = at[np.isin(_short(least[at], slices), wanted[bucket])]
-                    found.setdefault(bucket, []).append(
-                        (
-                            data[gather(starts[at], sizes[at])],
-                            sizes[at].astype(np.uint8),
-                            owners[text[at] + first],
-                            places[at].astype(np.int32),
-                        )
+                found.setdefault(bucket, []).append(
+                    (
+                        data[gather(starts[at], sizes[at])],
+                        np.column_stack([sizes[at], least[at] // np.uint64(slices) >> np.uint64(40)]).astype(np.uint8),
+                        owners[text[at] + first],
+                        places[at].astype(np.int32),
                     )
+                )
         rows = [(b, here, *(pack_blob(np.concatenate(c).tobytes()) for c in zip(*parts))) for b, parts in found.items()]
         return table(rows, names)
 
     def repeats(part: pa.Table) -> pa.Table:
-        sizes = [np.frombuffer(zstandard.ZstdDecompressor().decompress(b), np.uint8) for b in part.column("sizes").to_pylist()]
-        here = np.repeat(part.column("slice").to_numpy(), [len(s) for s in sizes])
-        sizes = np.concatenate(sizes).astype(np.int64)
-        if not len(sizes):
+        marks = [np.frombuffer(zstandard.ZstdDecompressor().decompress(b), np.uint8).reshape(-1, 2) for b in part.column("sizes").to_pylist()]
+        here = np.repeat(part.column("slice").to_numpy(), [len(m) for m in marks])
+        marks = np.concatenate(marks)
+        if not len(marks):
             return table([], ["slice", "spans"])
         owner = np.frombuffer(unpack_blobs(part.column("owners")), np.int64)
         place = np.frombuffer(unpack_blobs(part.column("places")), np.int32).reshape(-1, 2)
+        sizes, data = marks[:, 0].astype(np.int64), np.frombuffer(unpack_blobs(part.column("segments")), np.uint8)
+        # Sorting a megabyte at a time keeps its arrays in the processor's cache.
+        pieces = -(-len(data) // SORT_BYTES)
+        starts, rows = np.cumsum(sizes) - sizes, []
+        for _, at in split_by_bucket(marks[:, 1].astype(np.uint64), pieces):
+            rows += spans_of(data[gather(starts[at], sizes[at])], sizes[at], here[at], owner[at], place[at])
+        return table(rows, ["slice", "spans"])
+
+    def spans_of(data: np.ndarray, sizes: np.ndarray, here: np.ndarray, owner: np.ndarray, place: np.ndarray) -> list[tuple]:
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        data = pa.py_buffer(unpack_blobs(part.column("segments")))
-        coded = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), data]).dictionary_encode()
+        coded = pa.Array.from_buffers(
+            pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        ).dictionary_encode()
         segment = coded.indices.to_numpy().astype(np.int64)
         earliest = np.full(len(coded.dictionary), NO_ID)
         np.minimum.at(earliest, segment, owner)
@@ -237,7 +251,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             start = place[some][run, 1] + first - begin[run]
             spans = np.column_stack([place[some][run, 0], start, start + last - first + length]).astype(np.int32)
             rows += [(int(s), spans[at].tobytes()) for s, at in split_by_bucket(here[some][run].astype(np.uint64), slices)]
-        return table(rows, ["slice", "spans"])
+        return rows
 
     def cleaned(part: pa.Table, spans: pa.Table) -> pa.Table:
         ids, texts = rows_in_order(part) if len(part) else ([], [])

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 WORD_END, SEPARATOR = "\0", "\1"
 UNUSUAL = r"[^ -~\n\x{a1}-\x{12f}\x{131}-\x{24f}]|<\|"
 
