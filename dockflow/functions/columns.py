@@ -121,5 +121,7 @@ def json_string(c: str | Column) -> Column:
 
 
 def day_of_epoch_millis(ms: Column) -> Column:
-    """The UTC calendar date of an epoch-milliseconds count."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ms / F.lit(86400000)).cast("int"))
+    """The UTC calendar date of an epoch-milliseconds count; NULL beyond the year 9999."""
+    days = F.floor(ms / F.lit(86400000))
+    days = F.when(days.between(-719162, 2932896), days).try_cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

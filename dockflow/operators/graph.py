@@ -17,9 +17,8 @@ from dockflow.operators.joins import BROADCAST_ROW_LIMIT
 from dockflow.session import checkpoint_root
 
 
-def _reliable(df: DataFrame) -> bool:
-    """Make sure the session has a checkpoint folder; True once it has."""
-    return bool(checkpoint_root(df.sparkSession))
+class NotConverged(RuntimeError):
+    """The iteration limit was reached before the result was final."""
 
 
 def _persist(df: DataFrame, iteration: int) -> DataFrame:
@@ -91,15 +90,16 @@ def pagerank(
         ranks = _persist(ranks, done)
         done += steps
         if change(ranks, previous) < tol:
-            break
-    return ranks
+            return ranks
+    raise NotConverged(f"ranks still change after {max_iter} steps")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Smallest node id of each undirected connected component.
 
     ``links``: (a, b) undirected pairs. Labels propagate as minima along links
-    until no label changes. Returns (id, component).
+    until no label changes. Returns (id, component); raises ``NotConverged`` if
+    labels still change after ``max_iter`` rounds.
     """
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
@@ -116,6 +116,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100
         labels = new.drop("old")
         if changed == 0:
             break
+    else:
+        raise NotConverged(f"components still grow after {max_iter} rounds")
     both.unpersist()
     return labels.select("id", F.col("label").alias("component"))
 
@@ -138,6 +140,8 @@ def hop_distances(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame
             break
         reached = _persist(reached.unionByName(fresh), i)
         frontier = fresh
+    else:
+        raise NotConverged(f"nodes are still being reached after {max_iter} hops")
     e.unpersist()
     return reached
 
@@ -161,5 +165,7 @@ def shortest_paths(edges: DataFrame, source, max_iter: int = 100000) -> DataFram
         dist = new.drop("old")
         if improved == 0:
             break
+    else:
+        raise NotConverged(f"paths still get shorter after {max_iter} rounds")
     e.unpersist()
     return dist

@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import DAY_NAMES, day_of_epoch_millis, join_list, strip_ws
-from dockflow.sources.documents import is_blank, is_empty_object, parsed_documents, select_keys, well_formed_objects
+from dockflow.sources.documents import (
+    is_blank,
+    is_empty_object,
+    parsed_documents,
+    select_keys,
+    well_formed_object,
+    well_formed_objects,
+    well_formed_value,
+    wrong_scalar,
+)
 from dockflow.session import checkpoint_root, scratch_database
 from dockflow.sources.tables import documents, write_table
 
@@ -62,24 +71,22 @@ def subscription_time_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SUBSCRIPTION_FIELD_PRESENCE_SQL = f"""
 WITH {_SELECTED}
-SELECT field, count(*) AS documents FROM (
-  SELECT unnest(list_distinct(list_filter(json_keys(j), lambda k: json_type(json_extract(j, '$."' || k || '"')) <> 'NULL'))) AS field
-  FROM sel) GROUP BY field
+SELECT field, count(*) FILTER (WHERE json_type(json_extract(j, '$."' || field || '"')) <> 'NULL') AS documents
+FROM (SELECT j, unnest(list_distinct(json_keys(j))) AS field FROM sel) GROUP BY field
 """
 
 
 def subscription_field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per top-level field name: selected rows where it holds a non-null value.
 
-    The document is read once, as a map from top-level key to value text: the
-    map is NULL exactly for text that is not a well-formed JSON object, so it
-    both selects the rows and lists their filled fields.
+    Well-formed documents are read as maps from top-level key to value text. A field
+    that is null wherever it occurs counts 0.
     """
     docs = select_keys(documents(spark, tables_dir))
-    fields = docs.select(F.from_json(F.col("document"), "map<string,string>").alias("m")).where(F.col("m").isNotNull())
+    fields = docs.where(well_formed_object("document")).select(F.from_json("document", "map<string,string>").alias("m"))
     present = F.map_keys(F.map_filter(F.col("m"), lambda k, v: v.isNotNull()))
-    names = fields.select(F.explode(F.array_distinct(present)).alias("field"))
-    return names.groupBy("field").agg(F.count(F.lit(1)).alias("documents"))
+    names = fields.select(F.explode(F.array_distinct(F.map_keys("m"))).alias("field"), present.alias("present"))
+    return names.groupBy("field").agg(F.count_if(F.array_contains("present", F.col("field"))).alias("documents"))
 
 
 SUBSCRIPTIONS_PER_ACCOUNT_USER_SQL = f"""
@@ -144,7 +151,9 @@ def created_month(text: Column) -> Column:
     milliseconds of the instant, so the session time zone plays no part.
     """
     digits = text.rlike(r"^[0-9]+$")
-    zoned = F.when(text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(text.rlike(r"T.*(Z|[+-][0-9]{2}:?[0-9]{2})$"), text).when(
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(text, F.lit("T00:00:00Z"))
+    ).otherwise(F.concat(text, F.lit("Z")))
     iso_ms = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.unix_millis(F.try_to_timestamp(zoned)))
     ms = F.when(digits, text.try_cast("bigint")).otherwise(iso_ms)
     return F.date_format(day_of_epoch_millis(ms), "yyyy-MM")
@@ -275,14 +284,7 @@ def document_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct keys and malformed documents per key kind (text before the last '_')."""
     docs = documents(spark, tables_dir)
     kind = F.when(F.col("document_id").contains("_"), F.regexp_extract("document_id", r"(?s)^(.*)_", 1))
-    # Any JSON value counts as well-formed here, so the text is wrapped in an
-    # array and parsed against a schema that accepts every element kind.
-    wrapped = F.from_json(F.concat(F.lit('{"v":['), F.col("document"), F.lit("]}")), "v array<string>, _corrupt_record string",
-                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    one_value = F.size(wrapped.getField("v")) == 1
-    bad = F.col("document").isNotNull() & (F.col("document") != "") & ~F.coalesce(
-        wrapped.getField("_corrupt_record").isNull() & one_value, F.lit(False)
-    )
+    bad = (F.col("document") != "") & ~well_formed_value("document")
     return docs.groupBy(kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_distinct("document_id").alias("distinct_keys"),
@@ -368,7 +370,7 @@ def document_problems(docs: DataFrame) -> DataFrame:
         "missing_account_user": F.col("doc.account_user_id").isNull(),
         "missing_subscription_id": F.col("doc.subscription_id").isNull(),
         "no_channel": F.coalesce(F.size(F.col("doc.notification_types.values")) <= 0, F.lit(True)),
-        "wrong_type": F.col("wrong_type"),
+        "wrong_type": F.when(F.col("wrong_type"), wrong_scalar("document")).otherwise(F.lit(False)),
     }
     problems = F.array_compact(F.array(*[F.when(rules[c], F.lit(c)) for c in VALIDATION_CODES]))
     return p.select("document_id", "document", problems.alias("problems"))

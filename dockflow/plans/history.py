@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators.changes import change_history
-from dockflow.session import scratch_database
+from dockflow.session import checkpoint_root, scratch_database
 from dockflow.sources.tables import trips, trips_new, write_table
 
 # Old/new pairs with equal trip_id and differing tracked tuples, with fingerprints.
@@ -38,7 +38,8 @@ def trip_change_history(spark: SparkSession, tables_dir: str, as_of=None, databa
 def trip_change_history_append(spark: SparkSession, tables_dir: str, as_of=None, database: str | None = None, table: str = "trip_history") -> DataFrame:
     """Append this run's changed trips to the history table; return the appended rows."""
     database = database or scratch_database(spark, "history")
-    rows = change_history(trips(spark, tables_dir), trips_new(spark, tables_dir), as_of)
+    checkpoint_root(spark)
+    rows = change_history(trips(spark, tables_dir), trips_new(spark, tables_dir), as_of).checkpoint()
     write_table(rows, f"{database}.{table}", mode="append")
     return rows
 

@@ -146,7 +146,7 @@ def station_demand_forecast(spark: SparkSession, tables_dir: str, weeks: int = 4
 
     The forecast blends the mean of the same weekday over the last ``weeks``
     weeks with the mean of the last seven days (days without departures count
-    as 0). ``backtest_abs_error`` is the error the same rule made for the last
+    as 0; a station idle for all of that time gets 0). ``backtest_abs_error`` is the error the same rule made for the last
     observed day, a per-station check of the method.
     """
     daily = _daily_departures(trips(spark, tables_dir))
@@ -163,11 +163,13 @@ def station_demand_forecast(spark: SparkSession, tables_dir: str, weeks: int = 4
         return window.groupBy("station_id").agg((0.5 * weekly + 0.5 * last_week).alias("f"))
 
     target = last + dt.timedelta(days=1)
-    ahead = forecast_for(target)
-    check = forecast_for(last).join(
-        daily.where(F.col("day") == F.lit(last)).select("station_id", "departures"), "station_id", "left"
-    ).select("station_id", F.abs(F.col("f") - F.coalesce("departures", F.lit(0))).alias("backtest_abs_error"))
-    return ahead.join(check, "station_id", "left").select(
+    known = daily.select("station_id").distinct()
+    ahead = known.join(forecast_for(target), "station_id", "left").fillna(0.0, ["f"])
+    seen = daily.where(F.col("day") == F.lit(last)).select("station_id", "departures")
+    check = known.join(forecast_for(last), "station_id", "left").join(seen, "station_id", "left").select(
+        "station_id", F.abs(F.coalesce("f", F.lit(0.0)) - F.coalesce("departures", F.lit(0))).alias("backtest_abs_error")
+    )
+    return ahead.join(check, "station_id").select(
         "station_id",
         F.lit(target).alias("forecast_date"),
         F.col("f").cast("double").alias("forecast_departures"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators.summary import count_by
+from dockflow.session import checkpoint_root
 from dockflow.sources.tables import trips
 
 TERMINALS = ("start_terminal", "end_terminal")
@@ -59,19 +60,23 @@ def approx_heavy_routes(spark: SparkSession, tables_dir: str, share: float = 0.0
     shuffle (routes are bounded by stations squared) and is exact, which is
     well inside the allowed error.
     """
-    t = trips(spark, tables_dir)
-    total = t.count()
-    routes = count_by(t.select(*TERMINALS), TERMINALS, "est_trips")
+    checkpoint_root(spark)
+    routes = count_by(trips(spark, tables_dir).select(*TERMINALS), TERMINALS, "est_trips").checkpoint()
+    total = routes.agg(F.coalesce(F.sum("est_trips"), F.lit(0))).first()[0]
     return routes.where(F.col("est_trips") >= F.lit(int(math.ceil(share * total))))
 
 
 def sampled_route_summary(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Route counts from a Bernoulli sample of trips, scaled up by 1/fraction.
 
-    Each row is kept independently with probability ``fraction``; the same seed
-    over the same files gives the same sample.
+    Each row is kept independently with probability ``fraction``, by a hash of the
+    seed and the row's place in its file, so the same seed over the same files gives
+    the same sample however Spark splits them. Catalog tables are sampled by that
+    place too.
     """
-    kept = trips(spark, tables_dir).select(*TERMINALS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = F.shiftrightunsigned(place, 11) < F.lit(int(fraction * 2**53))
+    kept = trips(spark, tables_dir).where(drawn).select(*TERMINALS)
     scale = 1.0 / fraction
     counts = count_by(kept, TERMINALS, "kept")
     return counts.select(*TERMINALS, F.round(F.col("kept") * F.lit(scale)).cast("bigint").alias("est_trips"))

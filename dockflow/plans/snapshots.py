@@ -339,7 +339,7 @@ def trip_problems(t: DataFrame, station_list: DataFrame) -> DataFrame:
         "bad_end_date": et.isNull(),
         "bad_start_date": st.isNull(),
         "bad_subscriber_type": ~F.coalesce(F.col("subscriber_type").isin("Subscriber", "Customer"), F.lit(False)),
-        "bad_zip": ~F.coalesce(F.col("zip_code").rlike(r"^[0-9]{5}(-[0-9]{4})?$"), F.lit(False)),
+        "bad_zip": ~F.coalesce(F.col("zip_code").rlike(r"^[0-9]{5}(-[0-9]{4})?\z"), F.lit(False)),
         "duplicate_trip_id": F.col("_n") > 1,
         "end_before_start": F.coalesce(et < st, F.lit(False)),
         "negative_duration": F.coalesce(F.col("duration") < 0, F.lit(False)),

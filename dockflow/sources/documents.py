@@ -64,7 +64,8 @@ def subscription_schema() -> str:
     return ", ".join(parts)
 
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PARSE_OPTIONS = STRICT | {"columnNameOfCorruptRecord": CORRUPT}
 
 
 def select_keys(docs: DataFrame, marker: str = SUBSCRIPTION_KEY_MARKER, key: str = "document_id") -> DataFrame:
@@ -81,9 +82,25 @@ def parse(document: str | Column, schema: str | None = None) -> Column:
 
 
 def is_blank(document: str | Column) -> Column:
-    """NULL, empty or white-space-only text."""
+    """NULL or empty text."""
     d = col(document)
-    return d.isNull() | (F.regexp_replace(d, r"\s", "") == "")
+    return d.isNull() | (d == "")
+
+
+def well_formed_value(document: str | Column) -> Column:
+    """One JSON value with nothing but white space around it; never NULL.
+
+    The JSON reader ignores what follows the first value. As an array element before
+    a marked one, the text gives exactly two elements only if it is a single value.
+    """
+    end = F.lit('{"_end":true}')
+    elements = F.from_json(F.concat(F.lit("["), col(document), F.lit(","), end, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == end), F.lit(False))
+
+
+def well_formed_object(document: str | Column) -> Column:
+    """One JSON object with nothing but white space around it; never NULL."""
+    return F.coalesce(col(document).rlike(r"^\s*\{"), F.lit(False)) & well_formed_value(document)
 
 
 def is_empty_object(document: str | Column) -> Column:
@@ -92,14 +109,18 @@ def is_empty_object(document: str | Column) -> Column:
 
 
 def syntax_error(document: str | Column) -> Column:
-    """True when non-blank text is not a well-formed JSON object.
+    """True when non-empty text is not a well-formed JSON object."""
+    return ~is_blank(document) & ~well_formed_object(document)
 
-    Parsing against a schema with only the corrupt-record column checks the
-    syntax without building any field values.
-    """
-    d = col(document)
-    probe = F.from_json(d, f"`{CORRUPT}` string", PARSE_OPTIONS)[CORRUPT]
-    return ~is_blank(d) & probe.isNotNull()
+
+def wrong_scalar(document: str | Column) -> Column:
+    """True when a field declared integer or boolean holds another non-null kind."""
+    kinds = F.from_json(col(document), ", ".join(f"`{f}` variant" for f in (*INTEGER_FIELDS, *BOOLEAN_FIELDS)), STRICT)
+    wrong = F.lit(False)
+    for fields, kind in ((INTEGER_FIELDS, "BIGINT"), (BOOLEAN_FIELDS, "BOOLEAN")):
+        for field in fields:
+            wrong = wrong | F.coalesce(~F.is_variant_null(kinds[field]) & (F.schema_of_variant(kinds[field]) != kind), F.lit(False))
+    return wrong
 
 
 # Text the JSON reader produces when a string list holds a number, a boolean,
@@ -110,11 +131,18 @@ ELEMENT_SEPARATOR = "\u0001"
 NON_TEXT_LOOK = "(?:^|\u0001)(?:-?[0-9]|true(?:\u0001|$)|false(?:\u0001|$)|[\\[{])"
 
 
-def _list_kinds_schema(fields) -> str:
-    return ", ".join(f"`{f}` struct<values:array<variant>>" for f in fields)
+KINDS_SCHEMA = ", ".join(
+    [f"`{f}` struct<values:array<variant>>" for f in STRING_LIST_FIELDS] + [f"`{f}` variant" for f in STRING_FIELDS]
+)
+
+
+def _not_text(value: Column) -> Column:
+    return ~F.is_variant_null(value) & (F.schema_of_variant(value) != "STRING")
 
 
-def parsed_documents(docs: DataFrame, document: str = "document", into: str = "doc", schema: str | None = None) -> DataFrame:
+def parsed_documents(
+    docs: DataFrame, document: str = "document", into: str = "doc", schema: str | None = None, whole_lists: bool = True
+) -> DataFrame:
     """Add the parsed struct ``into`` and the flags ``malformed`` and ``wrong_type``.
 
     ``malformed``: non-blank text that is not a well-formed JSON object. Its
@@ -123,14 +151,14 @@ def parsed_documents(docs: DataFrame, document: str = "document", into: str = "d
     ``wrong_type``: a well-formed object with a field of the wrong kind (an
     integer or boolean field holding another kind, a list wrapper that is not
     an object with an array of its element kind); that field is NULL, its
-    siblings stay, and ``_corrupt_record`` holds the text.
+    siblings stay, and ``_corrupt_record`` holds the text. The same is done for a
+    string field holding another kind, which ``wrong_type`` doesn't report.
 
     With no ``schema`` the declared subscription schema is used. The JSON
-    reader turns a number inside a string list into its text, so a document
-    whose list elements look like such text is read a second time with variant
-    elements, which tell a real string from another kind. The syntax-only
-    parse likewise runs just for rows whose declared parse failed, so a clean
-    document is parsed once. Each parse sits in its own projection so the
+    reader turns a number in a string field or list into its text, so a document
+    with values that look like such text is read a second time as variants,
+    which tell a real string from another kind. A list holding such an element
+    is NULL as a whole, or with ``whole_lists=False`` only that element is. Each parse sits in its own projection so the
     optimizer keeps a single evaluation per row.
     """
     lists = STRING_LIST_FIELDS if schema is None else ()
@@ -139,42 +167,40 @@ def parsed_documents(docs: DataFrame, document: str = "document", into: str = "d
     kinds = f"_{into}_kinds"
     parsed = docs.withColumn(raw, parse(document, declared))
     struct = F.col(raw)
+    wrong_list = wrong_text = F.lit(False)
     if lists:
-        joined = F.concat_ws(ELEMENT_SEPARATOR, *[F.col(f"{raw}.{field}.values") for field in lists])
-        parsed = parsed.withColumn(kinds, F.when(joined.rlike(NON_TEXT_LOOK), parse(document, _list_kinds_schema(lists))))
+        values = [F.col(f"{raw}.{field}.values") for field in lists] + [F.col(f"{raw}.{field}") for field in STRING_FIELDS]
+        joined = F.concat_ws(ELEMENT_SEPARATOR, *values)
+        parsed = parsed.withColumn(kinds, F.when(joined.rlike(NON_TEXT_LOOK), parse(document, KINDS_SCHEMA)))
         rebuilt = F.col(raw)
-        wrong_list = F.lit(False)
         for field in lists:
             elements = F.col(f"{kinds}.{field}.values")
-            bad = F.coalesce(
-                F.exists(elements, lambda x: ~F.is_variant_null(x) & (F.schema_of_variant(x) != "STRING")), F.lit(False)
-            )
-            rebuilt = rebuilt.withField(field, F.when(bad, F.lit(None)).otherwise(F.col(f"{raw}.{field}")))
+            bad = F.coalesce(F.exists(elements, _not_text), F.lit(False))
+            held = F.col(f"{raw}.{field}")
+            texts = F.zip_with(held["values"], elements, lambda text, kind: F.when(~_not_text(kind), text))
+            mended = F.lit(None) if whole_lists else held.withField("values", texts)
+            rebuilt = rebuilt.withField(field, F.when(bad, mended).otherwise(held))
             wrong_list = wrong_list | bad
+        for field in STRING_FIELDS:
+            bad = F.coalesce(_not_text(F.col(f"{kinds}.{field}")), F.lit(False))
+            rebuilt = rebuilt.withField(field, F.when(~bad, F.col(f"{raw}.{field}")))
+            wrong_text = wrong_text | bad
         rebuilt = rebuilt.withField(
-            CORRUPT, F.coalesce(F.col(f"{raw}.{CORRUPT}"), F.when(wrong_list, F.col(document)))
+            CORRUPT, F.coalesce(F.col(f"{raw}.{CORRUPT}"), F.when(wrong_list | wrong_text, F.col(document)))
         )
         struct = F.when(F.col(kinds).isNull(), F.col(raw)).otherwise(rebuilt)
-    corrupt = F.col(f"{raw}.{CORRUPT}")
-    # Blank text is the only non-malformed input without a parsed struct, so the
-    # whole-text blank check runs just for rows the parser returned NULL for.
-    malformed = (
-        F.when(F.col(raw).isNull(), ~is_blank(document))
-        .when(corrupt.isNull(), F.lit(False))
-        .otherwise(syntax_error(document))
-    )
     blank = F.from_json(F.lit("{}"), declared, PARSE_OPTIONS).withField(CORRUPT, F.col(document))
     return (
-        parsed.withColumn("malformed", malformed)
+        parsed.withColumn("malformed", syntax_error(document))
         .withColumn(into, F.when(F.col("malformed"), blank).otherwise(struct))
-        .withColumn("wrong_type", F.col(f"{into}.{CORRUPT}").isNotNull() & ~F.col("malformed"))
+        .withColumn("wrong_type", (F.col(f"{raw}.{CORRUPT}").isNotNull() | wrong_list) & ~F.col("malformed"))
         .drop(raw, kinds)
     )
 
 
 def well_formed_objects(docs: DataFrame, document: str = "document", into: str = "doc") -> DataFrame:
     """Parsed documents that are well-formed JSON objects (leading white space allowed)."""
-    return parsed_documents(docs, document, into).where(F.col(into).isNotNull() & ~F.col("malformed"))
+    return parsed_documents(docs, document, into, whole_lists=False).where(F.col(into).isNotNull() & ~F.col("malformed"))
 
 
 def _one_value_per_key(texts: DataFrame) -> DataFrame:
@@ -220,7 +246,7 @@ def infer_schema(docs: DataFrame, document: str = "document"):
         location = (
             spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()["data_type"]
         )
-        return spark.read.option("lineSep", separator).json(location).schema
+        return spark.read.options(**STRICT).option("lineSep", separator).json(location).schema
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"DROP DATABASE IF EXISTS {database}")

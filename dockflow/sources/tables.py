@@ -105,12 +105,24 @@ def _swap_in(spark: SparkSession, staging: str, name: str) -> None:
     spark.sql(f"DROP TABLE {previous}")
 
 
+def _restore_previous(spark: SparkSession, name: str) -> None:
+    """Put back the old table if a run ended between the two renames of a swap."""
+    if table_exists(spark, name):
+        return
+    database, _, short = name.rpartition(".")
+    pattern = f"{short}__previous_*"
+    left = [t.name for t in spark.catalog.listTables(database or None, pattern)]
+    if len(left) == 1:
+        spark.sql(f"ALTER TABLE {database + '.' if database else ''}{left[0]} RENAME TO {name}")
+
+
 def write_table(df: DataFrame, name: str, mode: str = "create") -> DataFrame:
     """Save ``df`` as catalog table ``name`` and return the table read back."""
     spark = df.sparkSession
     if mode == "create":
         df.write.mode("errorifexists").saveAsTable(name)
     elif mode in ("refresh", "overwrite"):
+        _restore_previous(spark, name)
         staging = f"{name}__staging_{unique_suffix()}"
         try:
             df.write.mode("errorifexists").saveAsTable(staging)

@@ -10,9 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 from dockflow.sources.tables import write_table
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, in any file system that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    return bool(found) and len(found) == 1 and found[0].isDirectory()
+
+
 def file_stream(spark: SparkSession, folder: str, schema: str, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``pattern`` as they arrive."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the Parquet files of ``folder`` matching ``pattern`` as they arrive.
+
+    A table stored as a folder of part files, named by ``pattern``, is streamed part by part.
+    """
+    reader = spark.readStream.schema(schema)
+    if is_folder(spark, f"{folder.rstrip('/')}/{pattern}"):
+        folder = f"{folder.rstrip('/')}/{pattern}"
+    else:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
