@@ -132,4 +132,4 @@ def flatten(parsed: DataFrame, doc: str = "doc", key: str = "document_id", match
 
 def flatten_documents(docs: DataFrame, document: str = "document", key: str = "document_id", match: str = "exact") -> DataFrame:
     """Parse then flatten keyed documents; one output row per input row."""
-    return flatten(parsed_documents(docs.select(key, document), document, "doc"), "doc", key, match)
+    return flatten(parsed_documents(docs.select(key, document), document, "doc", strict_text=True), "doc", key, match)

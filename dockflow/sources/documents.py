@@ -141,7 +141,8 @@ def _not_text(value: Column) -> Column:
 
 
 def parsed_documents(
-    docs: DataFrame, document: str = "document", into: str = "doc", schema: str | None = None, whole_lists: bool = True
+    docs: DataFrame, document: str = "document", into: str = "doc", schema: str | None = None, whole_lists: bool = True,
+    strict_text: bool = False,
 ) -> DataFrame:
     """Add the parsed struct ``into`` and the flags ``malformed`` and ``wrong_type``.
 
@@ -151,7 +152,7 @@ def parsed_documents(
     ``wrong_type``: a well-formed object with a field of the wrong kind (an
     integer or boolean field holding another kind, a list wrapper that is not
     an object with an array of its element kind); that field is NULL, its
-    siblings stay, and ``_corrupt_record`` holds the text. The same is done for a
+    siblings stay, and ``_corrupt_record`` holds the text. With ``strict_text`` the same is done for a
     string field holding another kind, which ``wrong_type`` doesn't report.
 
     With no ``schema`` the declared subscription schema is used. The JSON
@@ -169,7 +170,7 @@ def parsed_documents(
     struct = F.col(raw)
     wrong_list = wrong_text = F.lit(False)
     if lists:
-        values = [F.col(f"{raw}.{field}.values") for field in lists] + [F.col(f"{raw}.{field}") for field in STRING_FIELDS]
+        values = [F.col(f"{raw}.{field}.values") for field in lists] + [F.col(f"{raw}.{field}") for field in STRING_FIELDS if strict_text]
         joined = F.concat_ws(ELEMENT_SEPARATOR, *values)
         parsed = parsed.withColumn(kinds, F.when(joined.rlike(NON_TEXT_LOOK), parse(document, KINDS_SCHEMA)))
         rebuilt = F.col(raw)
@@ -181,7 +182,7 @@ def parsed_documents(
             mended = F.lit(None) if whole_lists else held.withField("values", texts)
             rebuilt = rebuilt.withField(field, F.when(bad, mended).otherwise(held))
             wrong_list = wrong_list | bad
-        for field in STRING_FIELDS:
+        for field in STRING_FIELDS if strict_text else ():
             bad = F.coalesce(_not_text(F.col(f"{kinds}.{field}")), F.lit(False))
             rebuilt = rebuilt.withField(field, F.when(~bad, F.col(f"{raw}.{field}")))
             wrong_text = wrong_text | bad
