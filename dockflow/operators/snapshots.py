@@ -2,9 +2,8 @@
 
 Snapshots are bags of rows; "distinct rows" compare every column with NULL
 equal to NULL (grouping semantics). All operators here are expressed as
-aggregations over the union of both snapshots, so each needs one shuffle on
-the full row and, where needed, one on the key; a key with very many rows is
-combined map-side instead of landing whole in one task.
+aggregations over the union of both snapshots. Where rows are compared per key,
+the union is partitioned by the key first, so one shuffle serves both steps.
 """
 
 from __future__ import annotations
@@ -17,11 +16,12 @@ from pyspark.sql import functions as F
 from dockflow.functions.columns import differs
 
 
-def tag_rows(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per distinct row of either snapshot with flags ``in_old``/``in_new``."""
+def tag_rows(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per distinct row of either snapshot with flags ``in_old``/``in_new``, partitioned by key."""
     o = old.select(*columns, F.lit(True).alias("o"), F.lit(False).alias("n"))
     n = new.select(*columns, F.lit(False).alias("o"), F.lit(True).alias("n"))
-    return o.unionByName(n).groupBy(*columns).agg(F.max("o").alias("in_old"), F.max("n").alias("in_new"))
+    both = o.unionByName(n).repartition(key)
+    return both.groupBy(*columns).agg(F.max("o").alias("in_old"), F.max("n").alias("in_new"))
 
 
 def differing_columns(a: Column, b: Column, columns: Sequence[str]) -> Column:
@@ -31,15 +31,20 @@ def differing_columns(a: Column, b: Column, columns: Sequence[str]) -> Column:
 
 
 def per_key_versions(tagged: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key: distinct-row counts on each side, whether the sets differ, and the
-    single version of each side (meaningful when that side has exactly one)."""
+    """Per key: distinct-row counts on each side, whether the sets differ, and a row
+    that only the old and one that only the new snapshot has, if any."""
+    only_old, only_new = F.col("in_old") & ~F.col("in_new"), F.col("in_new") & ~F.col("in_old")
     row = F.struct(*[F.col(c) for c in columns])
-    return tagged.groupBy(key).agg(
+    # Unchanged rows drop their values here, so the sort before the aggregate is narrow.
+    narrow = tagged.select(
+        key, "in_old", "in_new", F.when(only_old, row).alias("old_row"), F.when(only_new, row).alias("new_row")
+    )
+    return narrow.groupBy(key).agg(
         F.sum(F.col("in_old").cast("int")).alias("old_rows"),
         F.sum(F.col("in_new").cast("int")).alias("new_rows"),
         F.max((F.col("in_old") != F.col("in_new")).cast("int")).alias("changed"),
-        F.max(F.when(F.col("in_old"), row)).alias("old_row"),
-        F.max(F.when(F.col("in_new"), row)).alias("new_row"),
+        F.max("old_row").alias("old_row"),
+        F.max("new_row").alias("new_row"),
     )
 
 
@@ -49,7 +54,7 @@ def full_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str])
     For an updated key with exactly one distinct row per side, the sorted names
     of the differing columns; otherwise NULL.
     """
-    versions = per_key_versions(tag_rows(old, new, columns), key, columns).where(F.col("changed") == 1)
+    versions = per_key_versions(tag_rows(old, new, key, columns), key, columns).where(F.col("changed") == 1)
     kind = (
         F.when(F.col("old_rows") == 0, F.lit("inserted"))
         .when(F.col("new_rows") == 0, F.lit("deleted"))
@@ -62,7 +67,7 @@ def full_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str])
 
 def column_change_counts(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per non-key column, the keys (one distinct row on each side) whose value changed."""
-    versions = per_key_versions(tag_rows(old, new, columns), key, columns).where(
+    versions = per_key_versions(tag_rows(old, new, key, columns), key, columns).where(
         (F.col("old_rows") == 1) & (F.col("new_rows") == 1)
     )
     value_columns = [c for c in columns if c != key]

@@ -18,6 +18,7 @@ from dockflow.sources.documents import (
     is_empty_object,
     parsed_documents,
     select_keys,
+    text_field,
     well_formed_object,
     well_formed_objects,
     well_formed_value,
@@ -215,13 +216,8 @@ WHERE recipient IS NOT NULL AND recipient <> ''
 """
 
 
-def notification_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (subscription, channel, recipient): user ids and normalised e-mails.
-
-    Both lists are turned into (channel, recipient) pairs in one projection and
-    exploded once, so each document is parsed a single time.
-    """
-    sel = selected(spark, tables_dir)
+def _recipients() -> Column:
+    """The (channel, recipient) pairs of a parsed document: user ids and normalised e-mails."""
     users = F.transform(
         F.coalesce(F.col("doc.recipientUserIds.values"), F.array().cast("array<string>")),
         lambda u: F.struct(F.lit("user").alias("channel"), u.alias("recipient")),
@@ -230,13 +226,71 @@ def notification_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("doc.email_notification_list.values"), F.array().cast("array<string>")),
         lambda e: F.struct(F.lit("email").alias("channel"), F.lower(strip_ws(e)).alias("recipient")),
     )
-    pairs = sel.select("document_id", F.explode(F.concat(users, emails)).alias("p")).select(
-        "document_id", "p.channel", "p.recipient"
+    return F.filter(
+        F.concat(users, emails),
+        lambda p: p["recipient"].isNotNull() & ((p["channel"] == "user") | (p["recipient"] != "")),
     )
-    kept = pairs.where(
-        F.col("recipient").isNotNull() & ((F.col("channel") == "user") | (F.col("recipient") != ""))
+
+
+def notification_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (subscription, channel, recipient): user ids and normalised e-mails.
+
+    Both lists are turned into (channel, recipient) pairs in one projection and
+    exploded once, so each document is parsed a single time.
+    """
+    return selected(spark, tables_dir).select("document_id", F.inline(_recipients())).distinct()
+
+
+DEVICE_ALERT_COVERAGE_SQL = f"""
+WITH {_SELECTED},
+devices AS (
+  SELECT DISTINCT j->>'$.serial_number' AS serial_number
+  FROM (SELECT CASE WHEN json_valid(document) THEN document::JSON END AS j
+        FROM user_documents WHERE starts_with(document_id, 'device_'))
+  WHERE json_type(j) = 'OBJECT' AND json_type(j->'$.serial_number') = 'VARCHAR'),
+watching AS (
+  SELECT document_id, j, unnest(json_extract_string(j, '$.device_serial_numbers.values[*]')) AS serial_number
+  FROM sel WHERE json_type(j->'$.enabled') = 'BOOLEAN' AND CAST(j->>'$.enabled' AS BOOLEAN)),
+found AS (
+  SELECT serial_number, 'subscription' AS kind, document_id AS v FROM watching
+  UNION SELECT serial_number, 'user', unnest(json_extract_string(j, '$.recipientUserIds.values[*]')) FROM watching
+  UNION SELECT serial_number, 'email', lower(trim(unnest(json_extract_string(j, '$.email_notification_list.values[*]')),
+                                                  E' \\t\\n\\r\\x0B\\x0C')) FROM watching)
+SELECT serial_number, count(*) FILTER (WHERE kind = 'subscription') AS subscriptions,
+       count(*) FILTER (WHERE kind = 'user' AND v IS NOT NULL OR kind = 'email' AND v <> '') AS recipients
+FROM devices LEFT JOIN found USING (serial_number) GROUP BY serial_number
+"""
+
+
+def device_alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, the enabled subscriptions that watch it and the recipients they alert.
+
+    A watching document gives one row per device and recipient, and one for itself;
+    these are made distinct and counted. Devices that nothing watches have 0 in both.
+    """
+    export = documents(spark, tables_dir)
+    devices = (
+        export.where(F.col("document_id").startswith("device_") & well_formed_object("document"))
+        .select(text_field("document", "serial_number").alias("serial_number"))
+        .where(F.col("serial_number").isNotNull())
+        .distinct()
     )
-    return kept.distinct()
+    itself = F.array(F.struct(F.lit("subscription").alias("channel"), F.col("document_id").alias("recipient")))
+    watching = (
+        selected(spark, tables_dir)
+        .where(F.col("doc.enabled"))
+        .select(F.col("doc.device_serial_numbers.values").alias("serials"), "document_id", _recipients().alias("others"))
+        .select(F.explode("serials").alias("serial_number"), F.concat(itself, "others").alias("found"))
+        .where(F.col("serial_number").isNotNull())
+    )
+    is_subscription = F.col("channel") == "subscription"
+    counts = (
+        watching.select("serial_number", F.inline("found"))
+        .distinct()
+        .groupBy("serial_number")
+        .agg(F.count_if(is_subscription).alias("subscriptions"), F.count_if(~is_subscription).alias("recipients"))
+    )
+    return devices.join(counts, "serial_number", "left").fillna(0, ["subscriptions", "recipients"])
 
 
 ENTRY_CODE_ALERT_SUMMARY_SQL = f"""
@@ -300,6 +354,12 @@ WHERE json_type(j->'$.account_user_id') = 'VARCHAR'
 """
 
 
+def _owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each well-formed subscription document's owner, NULL unless given as text."""
+    docs = select_keys(documents(spark, tables_dir)).where(well_formed_object("document"))
+    return docs.select("document_id", text_field("document", "account_user_id").alias("account_user_id"))
+
+
 def orphan_subscription_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriptions whose account user has no document in the export.
 
@@ -309,9 +369,8 @@ def orphan_subscription_users(spark: SparkSession, tables_dir: str) -> DataFrame
     join key against the whole export. The (key, owner) pairs are checkpointed
     once, so the documents are parsed a single time.
     """
-    sel = selected(spark, tables_dir)
     owners = (
-        sel.select("document_id", F.col("doc.account_user_id").alias("account_user_id"))
+        _owners(spark, tables_dir)
         .where(F.col("account_user_id").isNotNull())
         .distinct()
     )
@@ -328,10 +387,9 @@ def orphan_subscription_users(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_account_users(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Selected rows (exact) and a HyperLogLog++ estimate of distinct owners."""
-    sel = selected(spark, tables_dir)
-    return sel.agg(
+    return _owners(spark, tables_dir).agg(
         F.count(F.lit(1)).alias("documents"),
-        F.approx_count_distinct("doc.account_user_id", rsd).alias("est_account_users"),
+        F.approx_count_distinct("account_user_id", rsd).alias("est_account_users"),
     )
 
 

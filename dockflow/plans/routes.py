@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.columns import rider_type, trip_time
 from dockflow.operators.summary import busiest_first, count_by
 from dockflow.session import scratch_database
-from dockflow.sources.tables import stations, trips, write_table
+from dockflow.sources.tables import run_sql, stations, trips, trips_new, write_table
 
 ROUTE_KEYS = ("start_station", "end_station")
 TERMINAL_KEYS = ("start_terminal", "end_terminal")
@@ -113,3 +113,28 @@ def route_summary_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"), level.alias("level"))
         .select("level", *TERMINAL_KEYS, "trips")
     )
+
+
+ROUTE_SUMMARY_RESTATEMENT_SQL = """
+SELECT start_station, end_station, sum(o) AS old_trips, sum(n) AS new_trips, sum(n) - sum(o) AS change
+FROM (SELECT start_station, end_station, 1 AS o, 0 AS n FROM trip_data
+      UNION ALL SELECT start_station, end_station, 0, 1 FROM trip_data_new)
+GROUP BY ALL HAVING sum(o) <> sum(n)
+"""
+
+# Routes whose trip count differs between two named summaries, in Spark SQL.
+RESTATED_ROUTES = """
+SELECT start_station, end_station, old_trips, new_trips, new_trips - old_trips AS change
+FROM (SELECT coalesce(o.start_station, n.start_station) AS start_station,
+             coalesce(o.end_station, n.end_station) AS end_station,
+             coalesce(o.trips, 0) AS old_trips, coalesce(n.trips, 0) AS new_trips
+      FROM {old_routes} o FULL JOIN {new_routes} n
+        ON o.start_station <=> n.start_station AND o.end_station <=> n.end_station)
+WHERE old_trips <> new_trips
+"""
+
+
+def route_summary_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes whose published trip count the newer snapshot changes, by SQL over both summaries."""
+    old, new = (count_by(t.select(*ROUTE_KEYS), ROUTE_KEYS) for t in (trips(spark, tables_dir), trips_new(spark, tables_dir)))
+    return run_sql(spark, RESTATED_ROUTES, old_routes=old, new_routes=new)

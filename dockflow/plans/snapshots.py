@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import differs, strip_ws, trip_time
 from dockflow.operators.joins import checked_broadcast, is_small
 from dockflow.operators.snapshots import column_change_counts, full_diff, scd2_merge, upsert
-from dockflow.session import scratch_database, unique_suffix
+from dockflow.session import checkpoint_root, scratch_database
 from dockflow.sources.tables import TRIP_COLUMNS, stations, table_exists, trips, trips_new, write_table
 
 # Trip columns in snake_case, as stored in the maintained tables.
@@ -62,12 +62,11 @@ FROM d
 def dedup_trips(t: DataFrame) -> DataFrame:
     """Distinct rows plus ``conflicting``: the trip_id has several distinct rows.
 
-    The per-id version count is an aggregate joined back on trip_id (adaptive
-    execution splits a skewed id) rather than a window over each id.
+    Rows are partitioned by trip_id once, for both the distinct rows and their count per id.
     """
-    distinct_rows = t.select(*TRIP_COLUMNS).distinct()
-    versions = distinct_rows.groupBy("trip_id").agg((F.count(F.lit(1)) > 1).alias("conflicting"))
-    return snake_case(distinct_rows).join(versions, "trip_id").select(*SNAKE_COLUMNS, "conflicting")
+    distinct_rows = t.select(*TRIP_COLUMNS).repartition("trip_id").distinct()
+    versions = F.count(F.lit(1)).over(Window.partitionBy("trip_id"))
+    return snake_case(distinct_rows).select(*SNAKE_COLUMNS, (versions > 1).alias("conflicting"))
 
 
 def trip_dedup(spark: SparkSession, tables_dir: str, database: str | None = None, table: str = "trips_dedup") -> DataFrame:
@@ -327,20 +326,25 @@ WHERE len(problems) > 0
 
 
 def trip_problems(t: DataFrame, station_list: DataFrame) -> DataFrame:
-    """Each trip row with ``problems``: the sorted codes of the rules it breaks."""
+    """Each trip row with ``problems``: the sorted codes of the rules it breaks.
+
+    Only the ids that repeat are joined to the trips. They are checkpointed, so that
+    reading the result twice doesn't count the ids twice.
+    """
+    checkpoint_root(t.sparkSession)
     names = station_list.select("station_id", "name")
     small = is_small(names)
     start = checked_broadcast(names.select(F.col("station_id").alias("start_terminal"), F.col("name").alias("_sname")), small=small)
     end = checked_broadcast(names.select(F.col("station_id").alias("end_terminal"), F.col("name").alias("_ename")), small=small)
-    rows_per_id = t.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
-    x = t.join(start, "start_terminal", "left").join(end, "end_terminal", "left").join(rows_per_id, "trip_id")
+    repeated = t.groupBy("trip_id").count().where("count > 1").select("trip_id", F.lit(True).alias("_repeated")).checkpoint()
+    x = t.join(start, "start_terminal", "left").join(end, "end_terminal", "left").join(repeated, "trip_id", "left")
     st, et = trip_time("start_date"), trip_time("end_date")
     rules = {
         "bad_end_date": et.isNull(),
         "bad_start_date": st.isNull(),
         "bad_subscriber_type": ~F.coalesce(F.col("subscriber_type").isin("Subscriber", "Customer"), F.lit(False)),
         "bad_zip": ~F.coalesce(F.col("zip_code").rlike(r"^[0-9]{5}(-[0-9]{4})?\z"), F.lit(False)),
-        "duplicate_trip_id": F.col("_n") > 1,
+        "duplicate_trip_id": F.col("_repeated").isNotNull(),
         "end_before_start": F.coalesce(et < st, F.lit(False)),
         "negative_duration": F.coalesce(F.col("duration") < 0, F.lit(False)),
         "null_duration": F.col("duration").isNull(),
@@ -361,10 +365,6 @@ def trip_validation(spark: SparkSession, tables_dir: str, database: str | None =
     """
     database = database or scratch_database(spark, "validation")
     checked = trip_problems(trips(spark, tables_dir), stations(spark, tables_dir))
-    tagged_path = f"{database}.{table}_checked_{unique_suffix()}"
-    write_table(checked, tagged_path, mode="create")
-    checked = spark.table(tagged_path)
     write_table(checked.where(F.size("problems") == 0).drop("problems"), f"{database}.{table}_clean", mode="overwrite")
     bad = write_table(checked.where(F.size("problems") > 0), f"{database}.{table}_quarantine", mode="overwrite")
-    spark.sql(f"DROP TABLE {tagged_path}")
     return bad.select("trip_id", "problems")

@@ -8,11 +8,24 @@ NULL and also sets ``_corrupt_record`` while its siblings stay.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from dockflow.functions.columns import col
-from dockflow.session import scratch_database
 
 SUBSCRIPTION_KEY_MARKER = "subscription_"
 CORRUPT = "_corrupt_record"
@@ -81,6 +94,12 @@ def parse(document: str | Column, schema: str | None = None) -> Column:
     return F.from_json(col(document), schema or subscription_schema(), PARSE_OPTIONS)
 
 
+def text_field(document: str | Column, field: str) -> Column:
+    """A top-level field of a well-formed document if it holds text, else NULL."""
+    value = F.from_json(col(document), f"`{field}` variant", STRICT)[field]
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def is_blank(document: str | Column) -> Column:
     """NULL or empty text."""
     d = col(document)
@@ -95,7 +114,9 @@ def well_formed_value(document: str | Column) -> Column:
     """
     end = F.lit('{"_end":true}')
     elements = F.from_json(F.concat(F.lit("["), col(document), F.lit(","), end, F.lit("]")), "array<string>", STRICT)
-    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == end), F.lit(False))
+    # The outer array only names the parsed elements, so that the text is parsed once.
+    single = F.exists(F.array(elements), lambda e: (F.size(e) == 2) & (F.get(e, F.lit(1)) == end))
+    return F.coalesce(single, F.lit(False))
 
 
 def well_formed_object(document: str | Column) -> Column:
@@ -204,50 +225,42 @@ def well_formed_objects(docs: DataFrame, document: str = "document", into: str =
     return parsed_documents(docs, document, into, whole_lists=False).where(F.col(into).isNotNull() & ~F.col("malformed"))
 
 
-def _one_value_per_key(texts: DataFrame) -> DataFrame:
-    """Rewrite documents that repeat a top-level key so each key occurs once.
+def _plain_type(found: DataType) -> DataType:
+    """Whole numbers as bigint, other numbers as double, mixed or unknown kinds as string."""
+    if isinstance(found, StructType):
+        return StructType([StructField(f.name, _plain_type(f.dataType)) for f in sorted(found, key=lambda f: f.name)])
+    if isinstance(found, ArrayType):
+        return ArrayType(_plain_type(found.elementType))
+    if isinstance(found, DecimalType):
+        return DoubleType() if found.scale else LongType()
+    return StringType() if isinstance(found, (NullType, VariantType)) else found
 
-    The last occurrence wins, as when parsing. Only such documents are
-    rewritten: their values are re-read as variants, which keeps every value's
-    JSON kind, and serialised again. The key vocabulary of these documents is
-    collected to build the parse schema; it is bounded by the field names in
-    use, not by the number of documents.
-    """
-    keys = F.json_object_keys(F.col("value"))
-    flagged = texts.withColumn("_repeated", F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False)))
-    vocabulary = [
-        r[0] for r in flagged.where("_repeated").select(F.explode(F.json_object_keys("value"))).distinct().collect()
-    ]
-    if not vocabulary:
-        return texts
-    ddl = ", ".join("`{}` variant".format(k.replace("`", "``")) for k in vocabulary)
-    rewritten = F.to_json(F.from_json(F.col("value"), ddl))
-    return flagged.select(F.when(F.col("_repeated"), rewritten).otherwise(F.col("value")).alias("value"))
-
-
-def infer_schema(docs: DataFrame, document: str = "document"):
-    """The union schema of all JSON documents, as Spark's JSON reader infers it.
-
-    Whole numbers become bigint, other numbers double (bigint with double gives
-    double), other mixes string, fields only ever null string; objects become
-    structs of the union of their fields, sorted by name; ``_corrupt_record``
-    appears when some non-blank document is malformed. The documents are
-    written once as text records (separated by an ASCII record separator, so
-    documents may contain line breaks) into a table of a scratch database, read
-    back by the JSON reader, which infers on the executors and merges the
-    per-partition schemas, and the table is dropped again.
+
+def infer_schema(docs: DataFrame, document: str = "document") -> StructType:
+    """The union schema of all well-formed JSON objects, fields sorted by name.
+
+    Whole numbers become bigint, other numbers double (both together double), other
+    mixes of kinds string, fields only ever null string; objects become structs of the
+    union of their fields. ``_corrupt_record`` appears when some non-empty document is
+    malformed. Of a repeated top-level key the last occurrence counts; a document with a
+    key repeated further down adds nothing.
+
+    Types are merged per field in one aggregation, inside each task first. One row per
+    field name comes to the driver.
     """
-    spark = docs.sparkSession
-    texts = _one_value_per_key(docs.select(F.col(document).alias("value")).where(F.col("value").isNotNull()))
-    database = scratch_database(spark, "inference")
-    table = f"{database}.documents_text"
-    separator = "\u001e"
-    texts.write.format("text").option("lineSep", separator).saveAsTable(table)
-    try:
-        location = (
-            spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()["data_type"]
-        )
-        return spark.read.options(**STRICT).option("lineSep", separator).json(location).schema
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"DROP DATABASE IF EXISTS {database}")
+    entries = F.map_entries(F.from_json(col(document), "map<string,variant>", STRICT))
+    later = F.reverse(entries)
+    names = later["key"]
+    last = F.filter(later, lambda e, i: F.array_position(names, e["key"]) == i + 1)
+    broken = F.map_entries(F.create_map(F.lit(CORRUPT), F.parse_json(F.lit("null"))))
+    found = F.when(well_formed_object(document), last).when(~is_blank(document), broken)
+    fields = (
+        docs.select(F.inline(found).alias("field", "value"))
+        .groupBy("field")
+        .agg(F.schema_of_variant_agg("value").alias("type"))
+        .orderBy("field")
+        .collect()
+    )
+    # Objects are structs in a schema; quoted names stay as they are.
+    ddl = [re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda m: m[1] or "STRUCT<", r.type) for r in fields]
+    return StructType([StructField(r.field, _plain_type(DataType.fromDDL(t))) for r, t in zip(fields, ddl)])

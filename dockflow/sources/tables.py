@@ -13,6 +13,9 @@ catalog tables. Sinks write catalog tables in four modes:
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.session import unique_suffix
@@ -64,14 +67,20 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source, name))
 
 
+def plain_names(df: DataFrame) -> DataFrame:
+    """Columns such as ``start station`` or ``Bike #`` as ``start_station`` and ``bike_number``."""
+    names = [re.sub(r"\s+", "_", c.strip().lower().replace("#", "number")) for c in df.columns]
+    return df if names == df.columns else df.toDF(*names)
+
+
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older trip snapshot."""
-    return read_table(spark, tables_dir, "trip_data")
+    return plain_names(read_table(spark, tables_dir, "trip_data"))
 
 
 def trips_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newer trip snapshot."""
-    return read_table(spark, tables_dir, "trip_data_new")
+    return plain_names(read_table(spark, tables_dir, "trip_data_new"))
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,6 +95,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _rename(spark: SparkSession, name: str, to: str) -> None:
+    """Rename a table. Some catalogs leave its partitions at their old place, so these are found anew."""
+    spark.sql(f"ALTER TABLE {name} RENAME TO {to}")
+    if any(c.isPartition for c in spark.catalog.listColumns(to)):
+        spark.sql(f"MSCK REPAIR TABLE {to} SYNC PARTITIONS")
+
+
 def _swap_in(spark: SparkSession, staging: str, name: str) -> None:
     """Replace ``name`` by the already written ``staging`` table.
 
@@ -93,14 +109,14 @@ def _swap_in(spark: SparkSession, staging: str, name: str) -> None:
     holds its name; if the second rename fails, the old table is put back.
     """
     if not table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        _rename(spark, staging, name)
         return
     previous = f"{name}__previous_{unique_suffix()}"
-    spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
+    _rename(spark, name, previous)
     try:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        _rename(spark, staging, name)
     except Exception:
-        spark.sql(f"ALTER TABLE {previous} RENAME TO {name}")
+        _rename(spark, previous, name)
         raise
     spark.sql(f"DROP TABLE {previous}")
 
@@ -113,26 +129,26 @@ def _restore_previous(spark: SparkSession, name: str) -> None:
     pattern = f"{short}__previous_*"
     left = [t.name for t in spark.catalog.listTables(database or None, pattern)]
     if len(left) == 1:
-        spark.sql(f"ALTER TABLE {database + '.' if database else ''}{left[0]} RENAME TO {name}")
+        _rename(spark, f"{database + '.' if database else ''}{left[0]}", name)
 
 
-def write_table(df: DataFrame, name: str, mode: str = "create") -> DataFrame:
+def write_table(df: DataFrame, name: str, mode: str = "create", partition_by: Sequence[str] | None = None) -> DataFrame:
     """Save ``df`` as catalog table ``name`` and return the table read back."""
     spark = df.sparkSession
     if mode == "create":
-        df.write.mode("errorifexists").saveAsTable(name)
+        df.write.mode("errorifexists").saveAsTable(name, partitionBy=partition_by)
     elif mode in ("refresh", "overwrite"):
         _restore_previous(spark, name)
         staging = f"{name}__staging_{unique_suffix()}"
         try:
-            df.write.mode("errorifexists").saveAsTable(staging)
+            df.write.mode("errorifexists").saveAsTable(staging, partitionBy=partition_by)
         except Exception:
             if table_exists(spark, staging):
                 spark.sql(f"DROP TABLE {staging}")
             raise
         _swap_in(spark, staging, name)
     elif mode == "append":
-        df.write.mode("append").saveAsTable(name)
+        df.write.mode("append").saveAsTable(name, partitionBy=partition_by)
     else:
         raise ValueError(f"unknown write mode {mode!r}")
     # Drop any file listing cached for the name before the write or swap.
@@ -162,8 +178,9 @@ def save_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame
     return spark.table(name)
 
 
-def run_sql(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
-    """Run SQL over DataFrames named as temporary views."""
-    for view_name, frame in views.items():
-        frame.createOrReplaceTempView(view_name)
-    return spark.sql(query)
+def run_sql(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over named DataFrames, written as ``{name}`` in the query.
+
+    The session's own temporary views are left as they are.
+    """
+    return spark.sql(query, **frames)

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("trip_data", "trip_data_new", "station_info", "user_documents")
+TABLES = ("trip_data", "trip_data_new", "station_info", "user_documents", "trip_members", "members")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

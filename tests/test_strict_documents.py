@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-
 import pytest
 from pyspark.sql import functions as F
 
 from dockflow.operators.flatten import flatten_documents
 from dockflow.plans.documents import created_month, document_problems
-from dockflow.sources.documents import parsed_documents, well_formed_object, well_formed_value
+from dockflow.sources.documents import infer_schema, parsed_documents, well_formed_object, well_formed_value
 
 TEXTS = {
     '{"name":"a"}': (True, True),
@@ -71,3 +70,20 @@ def test_validation_reports_wrong_scalars_only(spark):
 def test_created_month(spark, text, month):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(created_month(F.col("t"))).first()[0] == month
+
+
+def test_inferred_types_hold_every_value(spark):
+    texts = [
+        '{"a":1,"big":12345678901234567890,"num":1,"mix":1,"none":null,"empty":{},"list":[],"o`b":{"OBJECT<":1}}',
+        ' {"a":2,"big":1,"num":1.5,"mix":"","none":null,"empty":{},"list":[{"z":1},{"b":true}],"again":1,"again":"x"}',
+        "",
+        None,
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "document string")
+    found = {f.name: f.dataType.simpleString() for f in infer_schema(docs)}
+    assert found == {
+        "a": "bigint", "again": "string", "big": "bigint", "empty": "struct<>", "list": "array<struct<b:boolean,z:bigint>>",
+        "mix": "string", "none": "string", "num": "double", "o`b": "struct<OBJECT<:bigint>",
+    }
+    broken = docs.union(spark.createDataFrame([('{"a":1} x',)], docs.schema))
+    assert [f.name for f in infer_schema(broken)][0] == "_corrupt_record"

@@ -201,7 +201,7 @@ def test_sql_over_named_frames(spark, sf001):
 
     out = run_sql(
         spark,
-        "SELECT count(*) AS n FROM t WHERE start_terminal = end_terminal",
+        "SELECT count(*) AS n FROM {t} WHERE start_terminal = end_terminal",
         t=trips(spark, sf001),
     ).first()
     assert out.n == trips(spark, sf001).where("start_terminal = end_terminal").count()
