@@ -48,7 +48,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response counts once.
 
     URLs are joined day by day, each day starting from the last response before it, so that
-    one URL with very many captures is spread over its days.
+    one URL with very many captures is spread over its days. A response that very many
+    revisits stand for meets them in several pieces.
     """
     checkpoint_root(records.sparkSession)
     headers = F.coalesce(_lower_keys(F.col("headers")), F.create_map().cast("map<string,string>"))
@@ -82,12 +83,36 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "record_id", "url", "date", "outcome",
         F.when(F.col("outcome") == "restored", F.col("response.record_id")).alias("response_id"),
         F.when(F.col("outcome") == "restored", F.map_concat(stored, fresh)).otherwise(F.col("headers")).alias("headers"),
+    ).checkpoint()
+    responses = records.where("kind = 'response' and payload is not null").select(
+        F.col("record_id").alias("response_id"), "payload"
+    )
+    return _with_payloads(resolved, responses)
+
+
+def _with_payloads(resolved: DataFrame, responses: DataFrame) -> DataFrame:
+    """Join each restored revisit to its payload, dealing popular responses to several tasks."""
+    partitions = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(resolved.count() / partitions, 1)
+    # Fewer responses than partitions can have more than one partition's share of revisits.
+    popular = F.broadcast(
+        resolved.where("response_id is not null")
+        .groupBy("response_id")
+        .count()
+        .where(F.col("count") > share)
+        .select("response_id", F.ceil(F.col("count") / share).cast("int").alias("pieces"))
     )
+    pieces = F.coalesce("pieces", F.lit(1))
+    # Revisits without a response have nothing to meet and go anywhere.
+    piece = F.pmod(F.xxhash64("record_id"), F.when(F.col("response_id").isNull(), partitions).otherwise(pieces)).cast("int")
     payloads = (
-        records.where("kind = 'response' and payload is not null")
-        .select(F.col("record_id").alias("response_id"), "payload")
-        .dropDuplicates(["response_id"])
+        responses.join(popular, "response_id", "left")
+        .select("response_id", "payload", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+        .dropDuplicates(["response_id", "piece"])
     )
-    return resolved.join(payloads, "response_id", "left").select(
-        "record_id", "url", "date", "outcome", "response_id", "headers", "payload"
+    return (
+        resolved.join(popular, "response_id", "left")
+        .withColumn("piece", piece)
+        .join(payloads, ["response_id", "piece"], "left")
+        .select("record_id", "url", "date", "outcome", "response_id", "headers", "payload")
     )

@@ -235,3 +235,7 @@ def test_revisits(spark):
     }
     assert found["v1"].headers == {"etag": "e1", "content-type": "t", "date": "d"}
     assert revisits.resolve_revisits(df.where("false")).count() == 0
+    again = [(f"w{i}", "http://a.org/x", 90_000 + i, "revisit", {}, None) for i in range(200)]  # one popular response
+    popular = spark.createDataFrame([("r", "a.org/x", 5, "response", {}, "text"), *again, *again[:3]], df.drop("date").schema)
+    found = revisits.resolve_revisits(popular.withColumn("date", F.timestamp_seconds("t"))).collect()
+    assert len(found) == 203 and {(r.response_id, r.payload) for r in found} == {("r", "text")}
