@@ -21,7 +21,7 @@ class NotConverged(RuntimeError):
     """The iteration limit was reached before the result was final."""
 
 
-def _persist(df: DataFrame, iteration: int) -> DataFrame:
+def _persist(df: DataFrame) -> DataFrame:
     """Materialise one iteration and cut its lineage with a reliable checkpoint."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -56,12 +56,12 @@ def pagerank(
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    norm = _persist(edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")), 0)
+    norm = _persist(edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")))
     dangling = _persist(
-        nodes.join(out_weight.select(F.col("src").alias("id")), "id", "left_anti").select("id"), 0
+        nodes.join(out_weight.select(F.col("src").alias("id")), "id", "left_anti").select("id")
     )
     n_dangling = dangling.count()
-    base_nodes = _persist(nodes.select("id"), 0)
+    base_nodes = _persist(nodes.select("id"))
 
     def step(ranks: DataFrame, d_mass: float) -> DataFrame:
         current = _small(ranks.select(F.col("id").alias("src"), F.col("rank").alias("r")), n)
@@ -75,7 +75,7 @@ def pagerank(
         joined = new.join(old.select("id", F.col("rank").alias("old")), "id")
         return joined.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
 
-    ranks = _persist(base_nodes.select("id", F.lit(1.0 / n).alias("rank")), 0)
+    ranks = _persist(base_nodes.select("id", F.lit(1.0 / n).alias("rank")))
     done = 0
     while done < max_iter:
         previous = ranks
@@ -87,7 +87,7 @@ def pagerank(
             steps = 1
             d_mass = previous.join(dangling, "id").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
             ranks = step(ranks, d_mass)
-        ranks = _persist(ranks, done)
+        ranks = _persist(ranks)
         done += steps
         if change(ranks, previous) < tol:
             return ranks
@@ -104,13 +104,13 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct().cache()
-    labels = _persist(nodes.select("id", F.col("id").alias("label")), 0)
+    labels = _persist(nodes.select("id", F.col("id").alias("label")))
     for i in range(1, max_iter + 1):
         offers = labels.join(both, labels.id == both.src).groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
         new = labels.join(offers, "id", "left").select(
             "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"), F.col("label").alias("old")
         )
-        new = _persist(new, i)
+        new = _persist(new)
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels.unpersist()
         labels = new.drop("old")
@@ -130,15 +130,15 @@ def hop_distances(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst").distinct().cache()
-    reached = _persist(spark.range(1).select(F.lit(source).alias("id"), F.lit(0).alias("hops")), 0)
+    reached = _persist(spark.range(1).select(F.lit(source).alias("id"), F.lit(0).alias("hops")))
     frontier = reached
     for i in range(1, max_iter + 1):
         step = frontier.join(e, frontier.id == e.src).select(F.col("dst").alias("id")).distinct()
         fresh = step.join(reached, "id", "left_anti").select("id", F.lit(i).alias("hops"))
-        fresh = _persist(fresh, i)
+        fresh = _persist(fresh)
         if fresh.limit(1).count() == 0:
             break
-        reached = _persist(reached.unionByName(fresh), i)
+        reached = _persist(reached.unionByName(fresh))
         frontier = fresh
     else:
         raise NotConverged(f"nodes are still being reached after {max_iter} hops")
@@ -154,12 +154,12 @@ def shortest_paths(edges: DataFrame, source, max_iter: int = 100000) -> DataFram
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst", "weight").cache()
-    dist = _persist(spark.range(1).select(F.lit(source).alias("id"), F.lit(0.0).alias("distance")), 0)
+    dist = _persist(spark.range(1).select(F.lit(source).alias("id"), F.lit(0.0).alias("distance")))
     for i in range(1, max_iter + 1):
         offers = dist.join(e, dist.id == e.src).select(F.col("dst").alias("id"), (F.col("distance") + F.col("weight")).alias("distance"))
         best = dist.unionByName(offers).groupBy("id").agg(F.min("distance").alias("distance"))
         new = best.join(dist.select("id", F.col("distance").alias("old")), "id", "left")
-        new = _persist(new, i)
+        new = _persist(new)
         improved = new.where(F.col("old").isNull() | (F.col("distance") < F.col("old"))).limit(1).count()
         dist.unpersist()
         dist = new.drop("old")

@@ -93,6 +93,7 @@ def with_previous(
     carry: Sequence[str],
     prefix: str = "prev_",
     num_partitions: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each group and carried column: the value on the
     previous row of the same group in ``order`` (NULL on a group's first row).
@@ -100,7 +101,9 @@ def with_previous(
     ``order`` must make rows of a group totally ordered (include a unique
     tie-breaker), so the result does not depend on how rows were split. The
     marked rows are checkpointed once, so heads and tails see one partition
-    numbering and a lost executor does not recompute a different split.
+    numbering and a lost executor does not recompute a different split. With
+    ``keep``, only these columns are written and returned besides the group, the
+    carried columns and their previous values.
     """
     checkpoint_root(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
@@ -112,7 +115,8 @@ def with_previous(
     flags = [T.StructField(HEAD, T.BooleanType(), False), T.StructField(TAIL, T.BooleanType(), False)]
     out_struct = T.StructType(ordered.schema.fields + prev_fields + flags)
     marked = ordered.mapInArrow(_predecessors(group, carry, prefix, to_arrow_schema(out_struct)), out_struct)
-    rows = marked.checkpoint(eager=True)
+    kept = ordered.columns if keep is None else list(dict.fromkeys([*wanted, *keep, PID]))
+    rows = marked.select(*kept, *[prefix + c for c in wanted], HEAD, TAIL).checkpoint(eager=True)
 
     by_partition = Window.orderBy(PID)
     tails = rows.where(F.col(TAIL)).select(PID, *wanted)
@@ -123,7 +127,7 @@ def with_previous(
     for g in group:
         same = same & F.col(g).eqNullSafe(F.col(prefix + g))
     fixed = heads.select(
-        *ordered.columns,
+        *kept,
         *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in wanted],
         F.col(HEAD),
         F.col(TAIL),

@@ -9,6 +9,7 @@ checkpoint folder and the test metrics are written to a metrics table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -22,11 +23,10 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.columns import haversine_km, iso_weekday, trip_time, zip5
 from dockflow.operators.joins import checked_broadcast, is_small
-from dockflow.session import scratch_database, work_path
+from dockflow.session import checkpoint_root, scratch_database, work_path
 from dockflow.sources.tables import stations, trips, write_table
 
 
-
 def held_out() -> F.Column:
     """Test trips: trip_id divisible by 5; never used in training."""
     return F.col("trip_id") % 5 == 0
@@ -72,6 +72,12 @@ def _trip_features(t: DataFrame, station_list: DataFrame | None = None) -> DataF
     )
 
 
+def _stored(x: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The columns a model needs, written once for fitting, measuring and scoring."""
+    checkpoint_root(x.sparkSession)
+    return x.select("trip_id", "duration", *features, "label").checkpoint()
+
+
 def _save_metrics(spark: SparkSession, database: str, model: str, metrics: dict[str, float]) -> None:
     rows = [(model, k, float(v)) for k, v in metrics.items()]
     frame = spark.createDataFrame(rows, "model string, metric string, value double")
@@ -92,6 +98,7 @@ def rider_type_classifier(spark: SparkSession, tables_dir: str, database: str |
     x = _trip_features(t).withColumn(
         "f_log_duration", F.coalesce(F.log1p(F.greatest(F.col("duration"), F.lit(0))), F.lit(-1.0))
     ).withColumn("label", (F.col("subscriber_type") == "Customer").cast("double"))
+    x = _stored(x, CLASSIFIER_FEATURES)
     assembler = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="features")
     gbt = GBTClassifier(maxIter=20, maxDepth=5, maxBins=128, seed=7)
     model = Pipeline(stages=[assembler, gbt]).fit(x.where(~held_out()))
@@ -117,6 +124,7 @@ def trip_duration_regressor(spark: SparkSession, tables_dir: str, database: str
     x = _trip_features(t, stations(spark, tables_dir)).withColumn(
         "f_customer", (F.lower(F.col("subscriber_type")) == "customer").cast("double")
     ).withColumn("f_customer", F.coalesce("f_customer", F.lit(-1.0))).withColumn("label", F.log(F.col("duration")))
+    x = _stored(x, REGRESSOR_FEATURES)
     assembler = VectorAssembler(inputCols=list(REGRESSOR_FEATURES), outputCol="features")
     gbt = GBTRegressor(maxIter=25, maxDepth=6, maxBins=128, seed=7)
     train = x.where(~held_out())

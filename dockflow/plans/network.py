@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.graph import connected_components, hop_distances, pagerank, shortest_paths
 from dockflow.operators.summary import count_by
+from dockflow.session import checkpoint_root
 from dockflow.sources.tables import trips
 
 TERMINALS = ("start_terminal", "end_terminal")
 
 
+def _routes(t: DataFrame) -> DataFrame:
+    """Trips per terminal pair, counted once for the nodes and the edges."""
+    checkpoint_root(t.sparkSession)
+    return count_by(t.select(*TERMINALS), TERMINALS).checkpoint()
+
+
 def _nodes(t: DataFrame) -> DataFrame:
     return t.select(F.expr("explode(array(start_terminal, end_terminal)) AS id")).distinct()
 
 
-def _route_weights(t: DataFrame) -> DataFrame:
+def _route_weights(routes: DataFrame) -> DataFrame:
     """(src, dst, weight): trips per terminal pair, round trips left out."""
-    routes = count_by(t.select(*TERMINALS), TERMINALS).where(F.col("start_terminal") != F.col("end_terminal"))
-    return routes.select(
+    return routes.where(F.col("start_terminal") != F.col("end_terminal")).select(
         F.col("start_terminal").alias("src"), F.col("end_terminal").alias("dst"), F.col("trips").cast("double").alias("weight")
     )
 
@@ -34,8 +40,8 @@ def busiest_station(t: DataFrame):
 
 def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each station in the trip network (route-weighted PageRank)."""
-    t = trips(spark, tables_dir)
-    ranks = pagerank(_nodes(t), _route_weights(t))
+    found = _routes(trips(spark, tables_dir))
+    ranks = pagerank(_nodes(found), _route_weights(found))
     return ranks.select(F.col("id").alias("station_id"), "rank")
 
 
@@ -51,13 +57,13 @@ SELECT id AS station_id, min(reach) AS component_id FROM r GROUP BY id
 
 def station_components(spark: SparkSession, tables_dir: str, min_trips: int = 50) -> DataFrame:
     """Stations grouped by routes with at least ``min_trips`` trips in both directions combined."""
-    t = trips(spark, tables_dir)
-    routes = _route_weights(t)
+    found = _routes(trips(spark, tables_dir))
+    routes = _route_weights(found)
     pair = routes.select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight"
     ).groupBy("a", "b").agg(F.sum("weight").alias("w"))
     links = pair.where(F.col("w") >= min_trips).select("a", "b")
-    labels = connected_components(_nodes(t), links)
+    labels = connected_components(_nodes(found), links)
     return labels.select(F.col("id").alias("station_id"), F.col("component").alias("component_id"))
 
 
@@ -74,7 +80,7 @@ def stations_within_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hop distance along ridden routes from the busiest station."""
     t = trips(spark, tables_dir)
     source = busiest_station(t)
-    edges = _route_weights(t).select("src", "dst")
+    edges = _route_weights(_routes(t)).select("src", "dst")
     if source is None:
         return spark.range(0).select(F.lit(None).cast("bigint").alias("station_id"), F.lit(0).alias("hops"))
     hops = hop_distances(edges, source)

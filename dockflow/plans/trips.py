@@ -315,7 +315,7 @@ def bike_relocations(spark: SparkSession, tables_dir: str, num_partitions: int |
     """
     d = _timed(spark, tables_dir).where(F.col("bike_number").isNotNull() & F.col("start_time").isNotNull()).distinct()
     order = [F.col("start_time").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in _TRIP_ORDER]]
-    paired = with_previous(d, ["bike_number"], order, ["trip_id", "end_terminal"], "prev_", num_partitions)
+    paired = with_previous(d, ["bike_number"], order, ["trip_id", "end_terminal"], "prev_", num_partitions, keep=["start_terminal"])
     moved = paired.where(
         F.col("prev_bike_number").isNotNull() & (F.col("start_terminal") != F.col("prev_end_terminal"))
     )
