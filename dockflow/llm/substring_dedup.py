@@ -2,8 +2,10 @@
 
 All windows of a fixed length with the same smallest 16-byte hash go to the same shard,
 in runs of neighbouring windows, so equal windows always meet. Runs whose hash occurs
-only once in the corpus can't repeat and stay out. A shard sorts the suffixes of its
-runs by induced sorting and compares each with the one before it.
+only once in the corpus can't repeat and stay out. Equal runs of a slice of documents go
+out as one, so a text with many copies doesn't fill a shard. A shard sorts the suffixes of
+its runs by induced sorting, compares each with the one before it, and tells the slices
+which document has a window first; they apply that to all their copies.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SLICE_BYTES = 6 << 20
 BLOCK_BYTES = 1 << 20
 SORT_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
+#: Windows in a row (``at`` and ``count``) of the run that starts at byte ``place`` of a slice, and their first document.
+KNOWN = np.dtype([("place", "<i8"), ("first", "<i8"), ("at", "u1"), ("count", "u1")])
 
 
 def window_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,6 +112,24 @@ def split_by_bucket(values: np.ndarray, buckets: int) -> Iterator[tuple[int, np.
         yield int(bucket[order[a]]), order[a:b]
 
 
+def _slice_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """The texts' bytes and ends, and the first start, number of windows and smallest hash of all their runs."""
+    found, base = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))], 0
+    for _, data, ends in _blocks(texts):
+        starts, counts, least = window_runs(data, ends, length)
+        found.append((starts + base, counts, least))
+        base += len(data)
+    ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+    return np.frombuffer(b"".join(texts), np.uint8), ends, *(np.concatenate(c) for c in zip(*found))
+
+
+def _encoded(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A number per segment of ``data``, the same for equal ones in order of appearance, and the distinct segments."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    coded = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
+
 def _repeated_windows(segments: pa.Array, earliest: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For distinct segments laid end to end with a gap: their starts, and the earliest document per window."""
     sizes = pc.binary_length(segments).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -189,25 +211,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             return table([], names)
         here, (ids, texts) = part.column("slice")[0].as_py(), rows_in_order(part)
         wanted = np.sort(np.concatenate([in_bucket(b, eight(h)) for b, h in zip(known.column("bucket").to_numpy(), known.column("hashes").to_pylist())]))
-        owners, found = np.array([NO_ID if i is None else i for i in ids], np.int64), {}
-        for first, data, ends in _blocks(texts):
-            starts, counts, least = window_runs(data, ends, length)
-            keys = in_bucket(least % np.uint64(slices), _short(least, slices))
-            met = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
-            starts, counts, least = starts[met], counts[met], least[met]
-            text = np.searchsorted(ends, starts, "right")
-            places = np.column_stack([text + first, starts - np.concatenate([[0], ends])[text]])
-            sizes = counts + length - 1
-            for bucket, at in split_by_bucket(least, slices):
-                found.setdefault(bucket, []).append(
-                    (
-                        data[gather(starts[at], sizes[at])],
-                        np.column_stack([sizes[at], least[at] // np.uint64(slices) >> np.uint64(40)]).astype(np.uint8),
-                        owners[text[at] + first],
-                        places[at].astype(np.int32),
-                    )
-                )
-        rows = [(b, here, *(pack_blob(np.concatenate(c).tobytes()) for c in zip(*parts))) for b, parts in found.items()]
+        owners = np.array([NO_ID if i is None else i for i in ids], np.int64)
+        data, ends, starts, counts, least = _slice_runs(texts, length)
+        keys = in_bucket(least % np.uint64(slices), _short(least, slices))
+        met = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+        starts, sizes, least = starts[met], counts[met] + length - 1, least[met]
+        owner = owners[np.searchsorted(ends, starts, "right")]
+        segment, _ = _encoded(data[gather(starts, sizes)], sizes)
+        first = np.unique(segment, return_index=True)[1]
+        # The smallest and the largest id of the documents that have the segment.
+        bounds = np.column_stack([owner[first], owner[first]])
+        np.minimum.at(bounds[:, 0], segment, owner)
+        np.maximum.at(bounds[:, 1], segment, owner)
+        starts, sizes, least = starts[first], sizes[first], least[first]
+        marks = np.column_stack([sizes, least // np.uint64(slices) >> np.uint64(40)]).astype(np.uint8)
+        rows = []
+        for bucket, at in split_by_bucket(least, slices):
+            parts = data[gather(starts[at], sizes[at])], marks[at], bounds[at], starts[at]
+            rows.append((bucket, here, *(pack_blob(p.tobytes()) for p in parts)))
         return table(rows, names)
 
     def repeats(part: pa.Table) -> pa.Table:
@@ -216,8 +237,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         marks = np.concatenate(marks)
         if not len(marks):
             return table([], ["slice", "spans"])
-        owner = np.frombuffer(unpack_blobs(part.column("owners")), np.int64)
-        place = np.frombuffer(unpack_blobs(part.column("places")), np.int32).reshape(-1, 2)
+        owner = np.frombuffer(unpack_blobs(part.column("owners")), np.int64).reshape(-1, 2)
+        place = np.frombuffer(unpack_blobs(part.column("places")), np.int64)
         sizes, data = marks[:, 0].astype(np.int64), np.frombuffer(unpack_blobs(part.column("segments")), np.uint8)
         # Sorting a megabyte at a time keeps its arrays in the processor's cache.
         pieces = -(-len(data) // SORT_BYTES)
@@ -227,35 +248,47 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return table(rows, ["slice", "spans"])
 
     def spans_of(data: np.ndarray, sizes: np.ndarray, here: np.ndarray, owner: np.ndarray, place: np.ndarray) -> list[tuple]:
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        coded = pa.Array.from_buffers(
-            pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        ).dictionary_encode()
-        segment = coded.indices.to_numpy().astype(np.int64)
-        earliest = np.full(len(coded.dictionary), NO_ID)
-        np.minimum.at(earliest, segment, owner)
-        starts, least = _repeated_windows(coded.dictionary, earliest, length)
+        segment, distinct = _encoded(data, sizes)
+        earliest = np.full(len(distinct), NO_ID)
+        np.minimum.at(earliest, segment, owner[:, 0])
+        starts, least = _repeated_windows(distinct, earliest, length)
         rows = []
         for a in range(0, len(sizes), 1 << 16):
             some = slice(a, a + (1 << 16))
             windows = sizes[some] - length + 1
-            cut = least[gather(starts[segment[some]], windows)] < np.repeat(owner[some], windows)
+            first = least[gather(starts[segment[some]], windows)]
             begin = np.cumsum(windows) - windows
-            before = np.concatenate([[False], cut[:-1]])
-            before[begin] = False
-            first = np.flatnonzero(cut & ~before)
-            after = np.concatenate([~cut[1:], [True]])
-            after[begin[1:] - 1] = True
-            last = np.flatnonzero(cut & after)
-            run = np.searchsorted(begin, first, "right") - 1
-            start = place[some][run, 1] + first - begin[run]
-            spans = np.column_stack([place[some][run, 0], start, start + last - first + length]).astype(np.int32)
-            rows += [(int(s), spans[at].tobytes()) for s, at in split_by_bucket(here[some][run].astype(np.uint64), slices)]
+            fresh = np.concatenate([[True], first[1:] != first[:-1]])
+            fresh[begin] = True
+            at = np.flatnonzero(fresh)
+            run = np.searchsorted(begin, at, "right") - 1
+            known = np.zeros(len(at), KNOWN)
+            known["place"], known["first"] = place[some][run], first[at]
+            known["at"], known["count"] = at - begin[run], np.diff(at, append=len(first))
+            cut = known["first"] < owner[some][run, 1]
+            known, run = known[cut], run[cut]
+            rows += [(int(s), pack_blob(known[at].tobytes())) for s, at in split_by_bucket(here[some][run].astype(np.uint64), slices)]
         return rows
 
+    def cuts(ids: list, texts: list[bytes], known: np.ndarray) -> np.ndarray:
+        """Text, start and end of all that earlier documents have, in every copy of the known runs."""
+        data, ends, starts, counts, least = _slice_runs(texts, length)
+        same = np.flatnonzero(np.isin(least, least[np.searchsorted(starts, known["place"])]))
+        starts, sizes = starts[same], counts[same] + length - 1
+        segment, _ = _encoded(data[gather(starts, sizes)], sizes)
+        order = np.argsort(segment, kind="stable")
+        wanted = segment[np.searchsorted(starts, known["place"])]
+        low, high = np.searchsorted(segment[order], wanted), np.searchsorted(segment[order], wanted, "right")
+        copies, known = starts[order[gather(low, high - low)]], np.repeat(known, high - low)
+        text = np.searchsorted(ends, copies, "right")
+        begin = copies - np.concatenate([[0], ends])[text] + known["at"]
+        later = known["first"] < np.array([NO_ID if i is None else i for i in ids], np.int64)[text]
+        return np.column_stack([text, begin, begin + known["count"] + length - 1])[later]
+
     def cleaned(part: pa.Table, spans: pa.Table) -> pa.Table:
         ids, texts = rows_in_order(part) if len(part) else ([], [])
-        found = np.frombuffer(b"".join(spans.column("spans").to_pylist()) if len(spans) else b"", np.int32).reshape(-1, 3)
+        known = np.frombuffer(unpack_blobs(spans.column("spans")) if len(spans) else b"", KNOWN)
+        found = cuts(ids, texts, known) if len(known) else np.empty((0, 3), np.int64)
         found = found[np.argsort(found[:, 0], kind="stable")]
         bounds = np.searchsorted(found[:, 0], np.arange(len(ids) + 1))
         removed, kept = [], []

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from dockflow.llm import exact_dedup, hnsw, mixing, packing, passages, quality, ranges, revisits, sharding, simhash
+from dockflow.llm import exact_dedup, hnsw, mixing, packing, passages, quality, ranges, revisits, sharding, simhash, substring_dedup
 from dockflow.llm.components import connected_components
 from dockflow.llm.substring_dedup import remove_repeated_passages
 from dockflow.llm.suffixes import suffix_array
@@ -207,6 +207,22 @@ def test_repeated_passages_match_brute_force(docs, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_copies_of_a_text_leave_a_slice_as_one(spark, monkeypatch):
+    unpacked, unpack = spark.sparkContext.accumulator(0), substring_dedup.unpack_blobs
+
+    def counted(blobs):
+        data = unpack(blobs)
+        unpacked.add(len(data))
+        return data
+
+    monkeypatch.setattr(substring_dedup, "unpack_blobs", counted)
+    text = words(60)
+    copies = spark.createDataFrame([(i, text) for i in range(2000)], "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_passages(copies).collect()}
+    assert kept == {i: "" if i else text for i in range(2000)}
+    assert 0 < unpacked.value < 100 * len(text)
+
+
 def test_fuzzy_passages(spark, docs, none):
     changed = SHARED.split()
     changed[20], changed[60] = "other", "words"
