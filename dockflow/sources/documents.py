@@ -225,6 +225,10 @@ def well_formed_objects(docs: DataFrame, document: str = "document", into: str =
     return parsed_documents(docs, document, into, whole_lists=False).where(F.col(into).isNotNull() & ~F.col("malformed"))
 
 
+#: Lets variants keep the last of a key's values in place of failing.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def _plain_type(found: DataType) -> DataType:
     """Whole numbers as bigint, other numbers as double, mixed or unknown kinds as string."""
     if isinstance(found, StructType):
@@ -242,8 +246,7 @@ def infer_schema(docs: DataFrame, document: str = "document") -> StructType:
     Whole numbers become bigint, other numbers double (both together double), other
     mixes of kinds string, fields only ever null string; objects become structs of the
     union of their fields. ``_corrupt_record`` appears when some non-empty document is
-    malformed. Of a repeated top-level key the last occurrence counts; a document with a
-    key repeated further down adds nothing.
+    malformed. Of a repeated key the last occurrence counts, at every level.
 
     Types are merged per field in one aggregation, inside each task first. One row per
     field name comes to the driver.
@@ -254,13 +257,19 @@ def infer_schema(docs: DataFrame, document: str = "document") -> StructType:
     last = F.filter(later, lambda e, i: F.array_position(names, e["key"]) == i + 1)
     broken = F.map_entries(F.create_map(F.lit(CORRUPT), F.parse_json(F.lit("null"))))
     found = F.when(well_formed_object(document), last).when(~is_blank(document), broken)
-    fields = (
+    types = (
         docs.select(F.inline(found).alias("field", "value"))
         .groupBy("field")
         .agg(F.schema_of_variant_agg("value").alias("type"))
         .orderBy("field")
-        .collect()
     )
+    conf = docs.sparkSession.conf
+    before = conf.get(REPEATED_KEYS)
+    conf.set(REPEATED_KEYS, "true")
+    try:
+        fields = types.collect()
+    finally:
+        conf.set(REPEATED_KEYS, before)
     # Objects are structs in a schema; quoted names stay as they are.
     ddl = [re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda m: m[1] or "STRUCT<", r.type) for r in fields]
     return StructType([StructField(r.field, _plain_type(DataType.fromDDL(t))) for r, t in zip(fields, ddl)])

@@ -87,3 +87,10 @@ def test_inferred_types_hold_every_value(spark):
     }
     broken = docs.union(spark.createDataFrame([('{"a":1} x',)], docs.schema))
     assert [f.name for f in infer_schema(broken)][0] == "_corrupt_record"
+
+
+def test_schema_counts_documents_that_repeat_a_key_further_down(spark):
+    # Documents made up for the test.
+    rows = [('{"a": 1}',), ('{"a": 1.5, "b": {"x": "old", "x": 2}, "c": [{"y": 1, "y": true}]}',)]
+    found = {f.name: f.dataType.simpleString() for f in infer_schema(spark.createDataFrame(rows, "document string"))}
+    assert found == {"a": "double", "b": "struct<x:bigint>", "c": "array<struct<y:boolean>>"}
