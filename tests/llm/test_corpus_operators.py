@@ -232,6 +232,15 @@ def test_fuzzy_passages(spark, docs, none):
     assert passages.shared_passages(none).count() == 0
 
 
+def test_passages_whose_halves_occur_earlier_elsewhere(spark):
+    text = words(60).split()
+    first, second, whole = " ".join(text[:30]), " ".join(text[30:]), " ".join(text)
+    parts = [first, second, whole, first, second, whole]
+    rows = [(i, f"{words(20)} {part} {words(20)}") for i, part in enumerate(parts, 1)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.other_id, r.start, r.end, r.similarity) for r in found] == [(6, 3, 20, 80, 1.0)]
+
+
 def test_revisits(spark):
     rows = [  # crawl records made up for the test
         ("r1", "http://www.A.org:80/x?b=1&a=2#top", 1, "response", {"ETag": "e1", "Content-Type": "t"}, "old"),
