@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from dockflow.llm.tokens import word_encoder
+from dockflow.llm.tokens import release_memory, word_encoder
 from dockflow.sources.tables import read_table
 
 WAITING = 512
+BLOCK_ROWS = 512
+HELD_BYTES = 2 << 20
 ADDED = ("start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
@@ -183,15 +185,16 @@ def pack_examples(
 
         for part in batches:
             kind = part.column(0).type
-            for start in range(0, part.num_rows, 2048):
-                block = part.slice(start, 2048)
+            for start in range(0, part.num_rows, BLOCK_ROWS):
+                block = part.slice(start, BLOCK_ROWS)
                 names, texts = block.column(0).to_pylist(), encoder.encode(block.column(1).to_pylist())
                 prompts = encoder.encode(block.column(2).to_pylist()) if has_prompt else [texts[0][:0]] * len(texts)
                 for name, prompt, text in zip(names, prompts, texts):
                     ids = np.concatenate([prompt, text, np.array([end_id], np.uint32)])
                     placed(packer.add(Piece(name, ids, len(prompt), 0, len(ids))))
-                    if held > 8 << 20:
+                    if held > HELD_BYTES:
                         yield batch()
+                release_memory()
         placed(packer.rest())
         if rows:
             yield batch()

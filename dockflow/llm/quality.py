@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.tokens import release_memory
 from dockflow.sources.tables import read_table
 
 #: Kinds of bytes: white space, line end, lower case, upper case, digit, sentence mark, other ASCII, beyond ASCII.
@@ -211,6 +212,7 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
+        release_memory()
         if not model.edges:
             return pa.array(np.full(len(texts), 0.5))
         return pa.array(model.probability(text_features(texts)))

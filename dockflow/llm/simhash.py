@@ -53,6 +53,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
     @F.arrow_udf("long")
     def hashed(texts: pa.Array) -> pa.Array:
+        release_memory()
         prints = np.fromiter((simhash(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
         return pa.array(prints.view(np.int64))
 

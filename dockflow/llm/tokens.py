@@ -11,13 +11,13 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 WORD_END, SEPARATOR = "\0", "\1"
 UNUSUAL = r"[^ -~\n\x{a1}-\x{12f}\x{131}-\x{24f}]|<\|"
 
@@ -29,6 +29,11 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+def release_memory() -> None:
+    """Hand Arrow's unused memory back, which a reused worker would otherwise keep from batch to batch."""
+    pa.default_memory_pool().release_unused()
+
+
 def _byte_of_symbol() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves, the others from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -42,10 +47,8 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         import regex
         import tiktoken
-        from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._file = tokenizer_file
         with open(tokenizer_file, encoding="utf-8") as f:
             described = json.load(f)
         special = {t["content"] for t in described["added_tokens"]}
@@ -62,6 +65,14 @@ class WordEncoder:
             "words", pat_str=r"[^\x00\x01\s]+\x00|\x01", mergeable_ranks=ranks, special_tokens={}
         )
 
+    @cached_property
+    def _tokenizer(self):
+        """The full tokenizer, loaded when a first unusual word needs it."""
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_file(self._file)
+
     def _encode_marked(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number per word of a text whose parts and words end in marks."""
         text = unicodedata.normalize("NFC", text).lower()
