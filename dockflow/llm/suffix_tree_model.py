@@ -24,16 +24,15 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.tokens import release_memory
 from dockflow.llm.words import mixed, pack_numbers, text_blocks, unpack_numbers, word_hashes
-from dockflow.session import work_path
 from dockflow.sources.tables import read_table
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 BUCKET_KEYS = 1 << 20
 LEAST_COUNT = 16
 LEAST_GAIN = 5.0
 #: Possible weights of a context's own distribution.
-WEIGHTS = np.array([0.1, 0.3, 0.5, 0.7, 0.9])
-SCALE = 1000.0
+WEIGHTS = np.array([0.2, 0.5, 0.8])
+SCALE = 100.0
 END = np.uint64(0)
 IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 WORD_COUNT, PAIR_COUNT, WORD_GAIN, TRIPLE_COUNT, PAIR_GAIN = range(5)
@@ -42,7 +41,10 @@ TOTALS = "block long, kind int, bucket int, totals binary, distinct long, whole
 
 
 def tokenised(docs: DataFrame, held_out: Column, id_col: str, text_col: str) -> DataFrame:
-    """The words of all texts in blocks: distinct hashes, and each token's place among them."""
+    """The words of all texts in blocks: distinct hashes, and each token's place among them.
+
+    Rows are sorted in each task, so that a task run again after a loss makes the same blocks.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -56,19 +58,15 @@ def tokenised(docs: DataFrame, held_out: Column, id_col: str, text_col: str) ->
                 held = part.column(2).fill_null(False).to_numpy(zero_copy_only=False).astype(np.int64)
                 ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0))
                 blobs = [pa.array([pack_numbers(a)], pa.binary()) for a in (lengths + 1, held, words, tokens)]
-                yield pa.RecordBatch.from_arrays([pa.array([number]), ids, pa.array([len(tokens)]), *blobs], names)
+                yield pa.RecordBatch.from_arrays([pa.array([number]), ids, *blobs], names)
                 number += 1
             release_memory()
 
-    names = ["block", "ids", "size", "lengths", "held", "words", "tokens"]
+    names = ["block", "ids", "lengths", "held", "words", "tokens"]
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"block long, ids array<{kind}>, size long, lengths binary, held binary, words binary, tokens binary"
-    return docs.select(F.col(id_col), F.col(text_col).cast("string"), held_out).mapInArrow(split, schema)
-
-
-def _follow(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The hash of a context with one more word."""
-    return mixed(context * np.uint64(0x9E3779B97F4A7C15) + word)
+    schema = f"block long, ids array<{kind}>, lengths binary, held binary, words binary, tokens binary"
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), held_out.alias("held"))
+    return rows.sortWithinPartitions("id", F.xxhash64("text"), "held").mapInArrow(split, schema)
 
 
 class TextBlock:
@@ -78,7 +76,7 @@ class TextBlock:
     that has come back so far, one row per distinct hash in order.
     """
 
-    def __init__(self, part: pa.Table, known: pa.Table | None = None):
+    def __init__(self, part: pa.Table, precision: int, known: pa.Table | None = None):
         lengths, held, self.words, self.tokens = (
             unpack_numbers(part.column(name)[0].as_py(), kind)
             for name, kind in (("lengths", "<i8"), ("held", "<i8"), ("words", "<u8"), ("tokens", "<i8"))
@@ -88,8 +86,9 @@ class TextBlock:
         self.train = np.repeat(~self.held, lengths)
         place = np.arange(len(self.tokens)) - np.repeat(self.starts, lengths)
         self.second, self.third = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)
+        self._kept = np.uint64(-1 << (64 - precision) & (1 << 64) - 1)
         hashes = self.words[self.tokens]
-        self.pairs, pair = np.unique(_follow(hashes[self.second - 1], hashes[self.second]), return_inverse=True)
+        self.pairs, pair = self._distinct(hashes[self.second - 1], hashes[self.second])
         self.pair = np.zeros(len(hashes), np.int64)
         self.pair[self.second] = pair
         self.totals: dict[int, np.ndarray] = {}
@@ -99,6 +98,10 @@ class TextBlock:
                 self.totals[kind] = np.concatenate([unpack_numbers(r[2]) for r in rows if r[0] == kind])
             self.vocabulary, self.trained = (sum(r[i] for r in rows if r[0] == WORD_COUNT) for i in (3, 4))
 
+    def _distinct(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct hashes of contexts with one more word, and each token's place among them."""
+        return np.unique(mixed(context * np.uint64(0x9E3779B97F4A7C15) + word) & self._kept, return_inverse=True)
+
     def counts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Training counts of words and pairs."""
         yield WORD_COUNT, self.words, np.bincount(self.tokens[self.train], minlength=len(self.words))
@@ -128,13 +131,12 @@ class TextBlock:
     def triples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens after frequent pairs, the distinct hashes with their pair, and each token's place among them."""
         at = self.third[self.totals[PAIR_COUNT][self.pair[self.third - 1]] >= LEAST_COUNT]
-        return at, *np.unique(_follow(self.pairs[self.pair[at - 1]], self.words[self.tokens[at]]), return_inverse=True)
+        return at, *self._distinct(self.pairs[self.pair[at - 1]], self.words[self.tokens[at]])
 
     def _weights(self, kind: int, frequent: np.ndarray) -> np.ndarray:
         """The weight of each context's own distribution; 0 if the tree doesn't retain it."""
-        gains = self.totals[kind].reshape(-1, len(WEIGHTS))
         weights = np.zeros(len(frequent))
-        weights[frequent] = np.where(gains.max(axis=1, initial=0) >= LEAST_GAIN * SCALE, WEIGHTS[gains.argmax(axis=1)] if len(gains) else 0, 0)
+        weights[frequent] = np.concatenate([[0.0], WEIGHTS])[self.totals[kind]]
         return weights
 
     def after_word(self) -> np.ndarray:
@@ -191,13 +193,18 @@ def _pieces(number: int, sent: Iterator[tuple[int, np.ndarray, np.ndarray]], bit
 
 
 def _added_up(part: pa.Table) -> pa.Table:
-    """The totals of a bucket's hashes over all blocks, sent back to each block in its own order."""
+    """The totals of a bucket's hashes over all blocks, sent back to each block in its own order.
+
+    Of a context's gains, only the number of the best weight goes back, or 0 if none gains enough.
+    """
     keys = [unpack_numbers(k, "<u8") for k in part.column("keys").to_pylist()]
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     values = np.concatenate([unpack_numbers(v) for v in part.column("values").to_pylist()])
     values = values.reshape(len(place), -1) if len(place) else values.reshape(0, 1)
     # Whole numbers add up exactly in any order.
     totals = np.column_stack([np.bincount(place, column) for column in values.T]).astype(np.int64)
+    if part.column("kind")[0].as_py() in (WORD_GAIN, PAIR_GAIN):
+        totals = np.where(totals.max(axis=1) >= LEAST_GAIN * SCALE, totals.argmax(axis=1) + 1, 0)[:, None]
     cuts = np.cumsum([0, *map(len, keys)])
     back = [pack_numbers(totals[place[a:b]].ravel()) for a, b in zip(cuts[:-1], cuts[1:])]
     seen, whole = int((totals[:, 0] > 0).sum()), int(totals[:, 0].sum())
@@ -215,26 +222,24 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     null ``held_out`` counts as false, repeated rows are learned and scored each for itself,
     and an empty table gives an empty result. Other columns are left out.
     """
-    spark = docs.sparkSession
-    path = work_path(spark, "tokens")
-    tokenised(docs, held_out, id_col, text_col).write.parquet(path)
-    blocks = spark.read.parquet(path)
-    size = blocks.agg(F.sum("size")).first()[0] or 0
+    # About six bytes make a word. Hashes of n-grams are as long as keeps them apart, to one in a million.
+    size = (docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0) / 6 + 1
     bits = math.ceil(math.log2(max(1.0, size / BUCKET_KEYS)))
-    texts = blocks.groupBy("block")
+    precision = min(64, math.ceil(math.log2(size)) + 21)
+    texts = tokenised(docs, held_out, id_col, text_col).groupBy("block")
 
     def totals(pieces: DataFrame) -> DataFrame:
         return pieces.groupBy("kind", "bucket").applyInArrow(_added_up, TOTALS)
 
     def after(known: DataFrame, step: str) -> DataFrame:
         def sent(part: pa.Table, told: pa.Table) -> pa.Table:
-            block = TextBlock(part, told)
+            block = TextBlock(part, precision, told)
             return _pieces(block.number, getattr(block, step)(), bits)
 
         return totals(texts.cogroup(known.groupBy("block")).applyInArrow(sent, PIECES))
 
     def counted(part: pa.Table) -> pa.Table:
-        block = TextBlock(part)
+        block = TextBlock(part, precision)
         return _pieces(block.number, block.counts(), bits)
 
     counts = totals(texts.applyInArrow(counted, PIECES))
@@ -244,7 +249,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     return (
         texts.cogroup(known.groupBy("block"))
         .applyInArrow(
-            lambda part, told: TextBlock(part, told).scores(),
+            lambda part, told: TextBlock(part, precision, told).scores(),
             f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
         .withColumnRenamed("id", id_col)

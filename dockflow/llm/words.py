@@ -6,6 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 PIECE_BYTES = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
@@ -69,12 +70,14 @@ def word_hashes(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def pack_numbers(values: np.ndarray) -> bytes:
-    """Numbers of 8 bytes as planes of equal bytes, which compress well in a shuffle or file."""
-    return np.ascontiguousarray(values, "<i8" if values.dtype.kind == "i" else "<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers of 8 bytes, compressed as planes of equal bytes: small or sorted ones take little room."""
+    wide = np.ascontiguousarray(values, "<i8" if values.dtype.kind == "i" else "<u8").view(np.uint8)
+    return zstandard.ZstdCompressor(level=1).compress(wide.reshape(-1, 8).T.tobytes())
 
 
 def unpack_numbers(blob: bytes, kind: str = "<i8") -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
 
 
 def text_blocks(part: pa.RecordBatch, column: int, most_bytes: int):
