@@ -24,6 +24,18 @@ def unit_hash(*columns: Column | str, seed: int = 0) -> Column:
     return bits.cast("double") / F.lit(_UNIT)
 
 
+def cuts_before(cuts: Column, count: int, value: Column) -> Column:
+    """How many of ``count`` sorted cuts are at most ``value``, by binary search."""
+    if not count:
+        return F.lit(0)
+    steps = [2**b for b in range(count.bit_length() - 1, -1, -1)]
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]),
+        F.lit(0),
+        lambda at, step: F.when((at + step <= count) & (F.get(cuts, at + step - 1) <= value), at + step).otherwise(at),
+    )
+
+
 @dataclass(frozen=True)
 class KeyRanges:
     """Sorted splitters over text keys made of ``0-9 A-F .`` characters."""
@@ -46,17 +58,7 @@ class KeyRanges:
 
     def index(self, key: Column, salt: Column) -> Column:
         """The range a row belongs to, found by binary search in the splitters."""
-        n = len(self.splitters)
-        if not n:
-            return F.lit(0)
-        cuts = F.split(F.lit(" ".join(self.splitters)), " ")
-        steps = [2**b for b in range(n.bit_length() - 1, -1, -1)]
-        wanted = self.full_key(key, salt)
-        return F.aggregate(
-            F.array(*[F.lit(s) for s in steps]),
-            F.lit(0),
-            lambda at, step: F.when((at + step <= n) & (F.get(cuts, at + step - 1) <= wanted), at + step).otherwise(at),
-        )
+        return cuts_before(F.split(F.lit(" ".join(self.splitters)), " "), len(self.splitters), self.full_key(key, salt))
 
 
 def _hex(value: Column) -> Column:
