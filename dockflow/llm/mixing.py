@@ -7,7 +7,9 @@ probability equal to the fraction, decided by a seeded hash of its id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +45,42 @@ def targets(sizes: Sequence[float], weights: Sequence[float], total: float, most
     return result
 
 
+def _targets_on_driver(totals: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """Every source with its size and target."""
+    rows = sorted(totals.collect(), key=lambda r: (r["__source"] is None, r["__source"] or ""))
+    sizes = [r["size"] for r in rows]
+    aims = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
+    return totals.sparkSession.createDataFrame(
+        [(r["__source"], r["size"], aim) for r, aim in zip(rows, aims)], "__name string, source_size double, target double"
+    )
+
+
+def _targets_of_many(totals: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """The same for any number of sources, which stay in a table sorted by range.
+
+    A source gets its weight times a unit, or its limit if that is less. The unit grows as
+    full sources leave their excess to the others, until no more become full.
+    """
+    order = (F.col("__source").isNull(), F.col("__source"))
+    sorted_ = totals.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    parts = sorted_.groupBy(F.shiftright("__at", 33).alias("part")).count().orderBy("part").collect()
+    before = list(accumulate((p["count"] for p in parts), initial=0))
+    offset = F.create_map(*[F.lit(v) for p, n in zip(parts, before) for v in (p.part, n)])[F.shiftright("__at", 33)]
+    place = F.col("__at").bitwiseAND(F.lit((1 << 33) - 1)) + offset
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), F.pmod(place, F.lit(len(weights))).cast("int"))
+    sources = sorted_.select("__source", "size", weight.alias("weight"), (F.col("size") * most).alias("limit")).checkpoint()
+    left = share * sources.agg(F.sum("size")).first()[0]
+    unit, full = -1.0, F.lit(False)
+    while True:
+        sums = sources.where("size > 0").agg(F.sum(F.when(full, F.col("limit"))).alias("full"), F.sum(F.when(~full, F.col("weight"))).alias("free")).first()
+        raised = (left - (sums.full or 0.0)) / sums.free if sums.free else math.inf
+        if raised <= unit or math.isinf(raised):
+            break
+        unit, full = raised, F.lit(raised) * F.col("weight") > F.col("limit")
+    target = F.when(F.col("size") > 0, F.when(full, F.col("limit")).otherwise(F.lit(unit) * F.col("weight"))).otherwise(0.0)
+    return sources.select(F.col("__source").alias("__name"), F.col("size").alias("source_size"), target.alias("target"))
+
+
 def mix_sources(
     docs: DataFrame,
     size_col: str,
@@ -63,7 +101,8 @@ def mix_sources(
     reruns agree, a source of size 0 has target 0 and its rows are not taken. Columns
     named like the added ones are replaced.
 
-    More than ``MAX_SOURCES`` sources raise an error: their plan is broadcast.
+    The plan of up to ``MAX_SOURCES`` sources is made on the driver and broadcast. More are
+    planned and joined as a table, with the same result.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -74,22 +113,18 @@ def mix_sources(
         .agg(F.sum(F.col(size_col).cast("double")).alias("__size"))
         .checkpoint()
     )
-    totals = steps.groupBy("__source").agg(F.sum("__size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    totals.sort(key=lambda r: (r["__source"] is None, r["__source"] or ""))
-    sizes = [r.size or 0.0 for r in totals]
-    aims = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
-    rates = [a / s if s else 0.0 for a, s in zip(aims, sizes)]
-    plan = spark.createDataFrame(
-        [(r["__source"], s, a, int(x), (x - int(x)) * s) for r, s, a, x in zip(totals, sizes, aims, rates)],
-        "__name string, source_size double, target double, __whole int, __extra double",
-    )
+    totals = steps.groupBy("__source").agg(F.coalesce(F.sum("__size"), F.lit(0.0)).alias("size"))
+    few = totals.limit(MAX_SOURCES + 1).count() <= MAX_SOURCES
+    aims = _targets_on_driver(totals, weights, share, most) if few else _targets_of_many(totals, weights, share, most)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    whole = F.floor(rate).cast("int")
+    plan = aims.select("__name", "source_size", "target", whole.alias("__whole"), ((rate - whole) * F.col("source_size")).alias("__extra"))
+    sent = F.broadcast if few else lambda table: table
     same = F.col("__source").eqNullSafe(F.col("__name"))
     so_far = F.sum("__size").over(Window.partitionBy("__source").orderBy("__draw"))
     bars = (
         steps.select("__source", "__draw", so_far.alias("__so_far"))
-        .join(F.broadcast(plan), same)
+        .join(sent(plan), same)
         .withColumn("__missed", F.abs(F.col("__so_far") - F.col("__extra")))
         .groupBy(*plan.columns)
         .agg(F.min_by("__draw", "__missed").alias("__last"), F.min("__missed").alias("__missed"))
@@ -98,7 +133,7 @@ def mix_sources(
     copies = F.col("__whole") + (F.col("__draw") < F.col("__bar")).cast("int")
     return (
         docs.select(*passed, F.col(source_col).cast("string").alias("__source"), draw.alias("__draw"))
-        .join(F.broadcast(bars), same)
+        .join(sent(bars), same)
         .select(*passed, F.col("source_size").cast("long").alias("source_size"), "target", copies.alias("copies"))
     )
 
