@@ -15,14 +15,17 @@ from dockflow.session import checkpoint_root
 #: Headers that describe the stored payload; a not-modified answer can't change them.
 KEPT_HEADERS = ("content-encoding", "content-length", "content-range", "content-type", "transfer-encoding")
 
+#: A scheme ends in ``://``; without that, what comes before a colon is a host with a port.
+SCHEME = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?"
+
 
 def canonical_url(url: Column | str) -> Column:
     """Host and path without scheme, ``www.``, default port and fragment, query arguments in order."""
     url = F.trim(url if isinstance(url, Column) else F.col(url))
     whole = F.regexp_replace(url, "#.*$", "")
-    host = F.lower(F.regexp_extract(whole, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?]*)", 1))
+    host = F.lower(F.regexp_extract(whole, SCHEME + r"([^/?]*)", 1))
     host = F.regexp_replace(F.regexp_replace(host, r"^www\.", ""), r":(80|443)$", "")
-    rest = F.regexp_extract(whole, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?[^/?]*(/[^?]*)?", 1)
+    rest = F.regexp_extract(whole, SCHEME + r"[^/?]*(/[^?]*)?", 1)
     query = F.array_join(F.array_sort(F.split(F.regexp_extract(whole, r"\?(.*)$", 1), "&")), "&")
     return F.concat(host, F.when(rest == "", "/").otherwise(rest), F.when(query == "", "").otherwise(F.concat(F.lit("?"), query)))
 
@@ -43,7 +46,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Returns per revisit ``record_id``, ``url``, ``date``, ``outcome``, ``response_id``,
     ``headers`` and ``payload``. The outcome is ``restored``; ``no response`` if no earlier
     response of that URL has a payload, or URL or date is null; or ``validators differ`` if
-    an ETag or Last-Modified that the revisit names is not the response's. Only restored
+    an ETag (weak or not) or Last-Modified that the revisit names is not the response's. Only restored
     revisits have a payload. Responses of the same time go by record id, and a repeated
     response counts once.
 
@@ -65,7 +68,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     carried = days.select("site", "day", F.last("held", ignorenulls=True).over(earlier).alias("carried"))
     before = F.last(F.when(F.col("full"), held), ignorenulls=True)
     # At equal times revisits come first: a response must be earlier to count.
-    order = Window.partitionBy("site", "day").orderBy("date", F.col("kind") != "revisit", "record_id")
+    # Records without URL or date have no earlier response and needn't meet each other.
+    alone = F.when(F.col("site").isNull() | F.col("date").isNull(), F.xxhash64("record_id"))
+    order = Window.partitionBy("site", "day", alone).orderBy("date", F.col("kind") != "revisit", "record_id")
     found = (
         slim.withColumn("today", F.when(F.col("site").isNotNull() & F.col("date").isNotNull(), before.over(order)))
         .where("kind = 'revisit'")
@@ -74,8 +79,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     agree = F.lit(True)
     for name in ("etag", "last-modified"):
-        own = F.col("headers")[name]
-        agree = agree & (own.isNull() | own.eqNullSafe(F.col("response.headers")[name]))
+        # Whether a tag is marked as weak doesn't matter to a not-modified answer.
+        own, stored = (F.regexp_replace(held[name], r"^\s*W/", "") for held in (F.col("headers"), F.col("response.headers")))
+        agree = agree & (own.isNull() | own.eqNullSafe(stored))
     outcome = F.when(F.col("response").isNull(), "no response").when(agree, "restored").otherwise("validators differ")
     fresh = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))
     stored = F.map_filter("response.headers", lambda name, _: ~F.map_contains_key(fresh, name))

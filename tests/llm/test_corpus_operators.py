@@ -79,6 +79,25 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.assign_shards(df.where("false"), 7, "key", "size").count() == 0
 
 
+def test_document_shards_keep_equal_texts_together(spark, tmp_path):
+    """Groups of all sizes, one of them larger than a shard, and one text that outweighs a shard."""
+    texts = [(i, words(int(RNG.integers(1, 60)))) for i in range(3000)]
+    texts += [(3000 + i, t) for i, t in enumerate(text for n in range(2, 40) for text in [words(30)] * n)]
+    texts += [(5000 + i, "a text with very many copies " * 4) for i in range(900)] + [(6000, words(9000)), (6001, None), (6002, "")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sharding.document_shards(spark, str(tmp_path), shards=20).toPandas().sort_values("doc_id")
+    assert rows.doc_id.tolist() == sorted(i for i, _ in texts)
+    known = dict(texts)
+    rows["text"] = [known[i] or "" for i in rows.doc_id]
+    assert (rows["size"] == [len(t.encode()) + 16 for t in rows.text]).all()
+    split = rows.groupby("text").shard.nunique()
+    assert split[split > 1].index.tolist() == ["a text with very many copies " * 4]
+    sizes = rows.groupby("shard")["size"].sum()
+    others = sizes.drop(rows[rows.doc_id == 6000].shard)
+    assert len(sizes) == 20 and others.max() < 1.01 * others.min()
+    assert all(sorted(s) == list(range(len(s))) for _, s in rows.groupby("shard").slot)
+
+
 def test_splitters_cut_heavy_keys_only():
     sample = [("A", f"{i:016X}", 1.0) for i in range(500)] + [(f"B{i:03}", "0", 1.0) for i in range(500)]
     found = ranges.choose_splitters(sample, 10)
@@ -100,6 +119,21 @@ def test_mix_meets_targets_and_repeats(docs, none):
     assert mixing.mixed_documents(none).columns == docs.columns and mixing.mixed_documents(none).count() == 0
 
 
+def test_mix_of_many_sources_is_the_same(spark, monkeypatch):
+    """Above the limit the plan of the sources is a table; small sources fill up at different times."""
+    sizes = [(i, f"s{i % 97}" if i % 97 else None, 1 + i * i % 50 * (i % 97 < 9)) for i in range(5000)]
+    df = spark.createDataFrame(sizes, "doc_id long, source string, size long")
+    plain = mixing.mix_sources(df, "size").collect()
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 5)
+    assert sorted(mixing.mix_sources(df, "size").collect()) == sorted(plain)
+    taken, aims = defaultdict(int), {}
+    for r in plain:
+        taken[r.source] += r.copies * r.size
+        aims[r.source] = r.target
+    assert sum(aims.values()) == pytest.approx(1.5 * sum(s for *_, s in sizes))
+    assert all(taken[s] == pytest.approx(aims[s], rel=0.1, abs=3) for s in aims)
+
+
 def test_packing_round_trip(docs, none):
     from tokenizers import Tokenizer
 
@@ -260,6 +294,12 @@ def test_revisits(spark):
     }
     assert found["v1"].headers == {"etag": "e1", "content-type": "t", "date": "d"}
     assert revisits.resolve_revisits(df.where("false")).count() == 0
+    urls = ["a.org:8080/x", "b.org:8080/x", "http://b.org:8080/x", "//b.org:8080/x", "HTTPS://WWW.b.org/x", "b.org:443/x"]
+    sites = spark.createDataFrame([(u,) for u in urls], "url string").select(revisits.canonical_url("url")).collect()
+    assert [s[0] for s in sites] == ["a.org:8080/x", *["b.org:8080/x"] * 3, *["b.org/x"] * 2]
+    tags = [("r", "a.org/x", 1, "response", {"ETag": 'W/"q"'}, "text"), ("v", "a.org/x", 2, "revisit", {"ETag": '"q"'}, None)]
+    weak = spark.createDataFrame(tags, df.drop("date").schema).withColumn("date", F.timestamp_seconds("t"))
+    assert revisits.resolve_revisits(weak).first().outcome == "restored"
     again = [(f"w{i}", "http://a.org/x", 90_000 + i, "revisit", {}, None) for i in range(200)]  # one popular response
     popular = spark.createDataFrame([("r", "a.org/x", 5, "response", {}, "text"), *again, *again[:3]], df.drop("date").schema)
     found = revisits.resolve_revisits(popular.withColumn("date", F.timestamp_seconds("t"))).collect()
