@@ -26,7 +26,7 @@ from dockflow.llm.tokens import release_memory
 from dockflow.llm.words import mixed, pack_numbers, text_blocks, unpack_numbers, word_hashes
 from dockflow.sources.tables import read_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 BUCKET_KEYS = 1 << 20
 LEAST_COUNT = 16
 LEAST_GAIN = 5.0
@@ -113,9 +113,15 @@ class TextBlock:
         return ((self.totals[WORD_COUNT] + 1) / (self.trained + self.vocabulary + 1))[self.tokens]
 
     def _gains(self, at: np.ndarray, context: np.ndarray, size: int, own: np.ndarray, whole: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-        """Per context and weight, what its distribution gains over its suffix's at training tokens ``at``."""
-        ratio = (own - 1) / np.maximum(whole - 1, 1) / suffix[at]
-        return np.column_stack([np.rint(np.bincount(context, np.log(1 - w + w * ratio) * SCALE, size)).astype(np.int64) for w in WEIGHTS])
+        """Per context, what its distribution gains over its suffix's at training tokens ``at``, for each weight.
+
+        A token that follows nowhere else gains ``log(1 - weight)``. That part is left out,
+        for few tokens then have a gain to send; the last column counts all of them.
+        """
+        again = own > 1
+        ratio = (own[again] - 1) / (whole[again] - 1) / suffix[at[again]]
+        gains = [np.bincount(context[again], np.log1p(w / (1 - w) * ratio) * SCALE, size) for w in WEIGHTS]
+        return np.rint(np.column_stack([*gains, np.bincount(context, minlength=size)])).astype(np.int64)
 
     def word_contexts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The test of frequent words as contexts, and the counts of words after frequent pairs."""
@@ -204,7 +210,8 @@ def _added_up(part: pa.Table) -> pa.Table:
     # Whole numbers add up exactly in any order.
     totals = np.column_stack([np.bincount(place, column) for column in values.T]).astype(np.int64)
     if part.column("kind")[0].as_py() in (WORD_GAIN, PAIR_GAIN):
-        totals = np.where(totals.max(axis=1) >= LEAST_GAIN * SCALE, totals.argmax(axis=1) + 1, 0)[:, None]
+        gains = totals[:, :-1] + totals[:, -1:] * np.log(1 - WEIGHTS) * SCALE
+        totals = np.where(gains.max(axis=1) >= LEAST_GAIN * SCALE, gains.argmax(axis=1) + 1, 0)[:, None]
     cuts = np.cumsum([0, *map(len, keys)])
     back = [pack_numbers(totals[place[a:b]].ravel()) for a, b in zip(cuts[:-1], cuts[1:])]
     seen, whole = int((totals[:, 0] > 0).sum()), int(totals[:, 0].sum())
