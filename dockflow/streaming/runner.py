@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockflow.sources.tables import write_table
@@ -70,6 +71,29 @@ def complete_aggregate(result: DataFrame, table: str, checkpoint: str, name: str
     return writer.start()
 
 
+def update_aggregate(result: DataFrame, folder: str, checkpoint: str, name: str, once: bool = True) -> StreamingQuery:
+    """Write the groups that each micro-batch changed to a subfolder named by its number.
+
+    A replayed micro-batch overwrites its own subfolder.
+    """
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name).foreachBatch(handler)
+    writer = writer.trigger(availableNow=True) if once else writer
+    return writer.start()
+
+
+def latest_updates(spark: SparkSession, folder: str, keys: list[str], columns: str) -> DataFrame:
+    """The last state of every group that ``update_aggregate`` wrote; ``columns`` is the DDL of its values."""
+    types = ", ".join(f"{k} bigint" for k in keys)
+    updates = spark.read.schema(f"{types}, {columns}, batch bigint").parquet(folder)
+    values = [c for c in updates.columns if c not in (*keys, "batch")]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*keys, "latest.*")
+
+
 def append_rows(result: DataFrame, table: str, checkpoint: str, name: str, once: bool = True) -> StreamingQuery:
     """Append rows to a Parquet table through the exactly-once file sink."""
     writer = result.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint).queryName(name)
