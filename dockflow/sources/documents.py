@@ -62,7 +62,8 @@ STRING_LIST_FIELDS = (
     "recipientUserIds",
     "zones",
 )
-TIME_BLOCK_TYPE = "struct<day:string,from_time:string,to_time:string,type:string>"
+TIME_BLOCK_FIELDS = ("day", "from_time", "to_time", "type")
+TIME_BLOCK_TYPE = f"struct<{','.join(f'{f}:string' for f in TIME_BLOCK_FIELDS)}>"
 
 
 def subscription_schema() -> str:
@@ -144,16 +145,18 @@ def wrong_scalar(document: str | Column) -> Column:
     return wrong
 
 
-# Text the JSON reader produces when a string list holds a number, a boolean,
-# an object or an array, matched at the start of any element of the joined
-# lists (elements are joined with the \u0001 control character); only
-# documents with such an element are read again.
+# Text the JSON reader produces when a text field or string list holds a number, a
+# boolean, an object or an array, as a whole element of the joined values (joined with
+# the \u0001 control character). Only documents with such an element are read again.
 ELEMENT_SEPARATOR = "\u0001"
-NON_TEXT_LOOK = "(?:^|\u0001)(?:-?[0-9]|true(?:\u0001|$)|false(?:\u0001|$)|[\\[{])"
+NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+NON_TEXT_LOOK = f"(?:^|\u0001)(?:{NUMBER}|true|false|[\\[{{][^\u0001]*[\\]}}])(?:\u0001|$)"
 
 
 KINDS_SCHEMA = ", ".join(
-    [f"`{f}` struct<values:array<variant>>" for f in STRING_LIST_FIELDS] + [f"`{f}` variant" for f in STRING_FIELDS]
+    [f"`{f}` struct<values:array<variant>>" for f in STRING_LIST_FIELDS]
+    + [f"`{f}` variant" for f in STRING_FIELDS]
+    + [f"`time_blocks` struct<values:array<struct<{','.join(f'{f}:variant' for f in TIME_BLOCK_FIELDS)}>>>"]
 )
 
 
@@ -174,24 +177,27 @@ def parsed_documents(
     integer or boolean field holding another kind, a list wrapper that is not
     an object with an array of its element kind); that field is NULL, its
     siblings stay, and ``_corrupt_record`` holds the text. With ``strict_text`` the same is done for a
-    string field holding another kind, which ``wrong_type`` doesn't report.
+    string field, also of a time block, that holds another kind, which ``wrong_type`` doesn't report.
 
     With no ``schema`` the declared subscription schema is used. The JSON
     reader turns a number in a string field or list into its text, so a document
     with values that look like such text is read a second time as variants,
     which tell a real string from another kind. A list holding such an element
-    is NULL as a whole, or with ``whole_lists=False`` only that element is. Each parse sits in its own projection so the
-    optimizer keeps a single evaluation per row.
+    is NULL as a whole, or with ``whole_lists=False`` only that element is. The parsed text is
+    exploded from an array of one, because the optimizer would copy the parse into every
+    filter on it, but never copies what was exploded.
     """
     lists = STRING_LIST_FIELDS if schema is None else ()
     declared = schema or subscription_schema()
     raw = f"_{into}_raw"
     kinds = f"_{into}_kinds"
-    parsed = docs.withColumn(raw, parse(document, declared))
+    once = F.array(F.struct(parse(document, declared).alias("doc"), syntax_error(document).alias("malformed")))
+    parsed = docs.select("*", F.explode(once).alias(raw)).select("*", F.col(f"{raw}.malformed").alias("malformed")).withColumn(raw, F.col(f"{raw}.doc"))
     struct = F.col(raw)
     wrong_list = wrong_text = F.lit(False)
     if lists:
         values = [F.col(f"{raw}.{field}.values") for field in lists] + [F.col(f"{raw}.{field}") for field in STRING_FIELDS if strict_text]
+        values += [F.col(f"{raw}.time_blocks.values.{field}") for field in TIME_BLOCK_FIELDS if strict_text]
         joined = F.concat_ws(ELEMENT_SEPARATOR, *values)
         parsed = parsed.withColumn(kinds, F.when(joined.rlike(NON_TEXT_LOOK), parse(document, KINDS_SCHEMA)))
         rebuilt = F.col(raw)
@@ -207,14 +213,24 @@ def parsed_documents(
             bad = F.coalesce(_not_text(F.col(f"{kinds}.{field}")), F.lit(False))
             rebuilt = rebuilt.withField(field, F.when(~bad, F.col(f"{raw}.{field}")))
             wrong_text = wrong_text | bad
+        if strict_text:
+            blocks, block_kinds = F.col(f"{raw}.time_blocks"), F.col(f"{kinds}.time_blocks.values")
+            texts = lambda block, kind: F.when(
+                block.isNotNull(), F.struct(*[F.when(~_not_text(kind[f]), block[f]).alias(f) for f in TIME_BLOCK_FIELDS])
+            )
+            bad = F.lit(False)
+            for field in TIME_BLOCK_FIELDS:
+                bad = bad | F.coalesce(F.exists(block_kinds, lambda kind: F.coalesce(_not_text(kind[field]), F.lit(False))), F.lit(False))
+            mended = blocks.withField("values", F.zip_with(blocks["values"], block_kinds, texts))
+            rebuilt = rebuilt.withField("time_blocks", F.when(bad, mended).otherwise(blocks))
+            wrong_text = wrong_text | bad
         rebuilt = rebuilt.withField(
             CORRUPT, F.coalesce(F.col(f"{raw}.{CORRUPT}"), F.when(wrong_list | wrong_text, F.col(document)))
         )
         struct = F.when(F.col(kinds).isNull(), F.col(raw)).otherwise(rebuilt)
     blank = F.from_json(F.lit("{}"), declared, PARSE_OPTIONS).withField(CORRUPT, F.col(document))
     return (
-        parsed.withColumn("malformed", syntax_error(document))
-        .withColumn(into, F.when(F.col("malformed"), blank).otherwise(struct))
+        parsed.withColumn(into, F.when(F.col("malformed"), blank).otherwise(struct))
         .withColumn("wrong_type", (F.col(f"{raw}.{CORRUPT}").isNotNull() | wrong_list) & ~F.col("malformed"))
         .drop(raw, kinds)
     )
