@@ -266,6 +266,33 @@ def test_fuzzy_passages(spark, docs, none):
     assert passages.shared_passages(none).count() == 0
 
 
+@pytest.mark.parametrize("changed", [0.0, 0.1, 0.2])
+def test_passages_with_changed_words_are_found(spark, changed):
+    draw = np.random.default_rng(11)
+    rows = []
+    for i in range(150):  # pairs of texts made up for the test, with 100 words in common
+        shared = [f"w{n}" for n in draw.integers(0, 5000, 100)]
+        again = list(shared)
+        for at in draw.choice(100, round(100 * changed), replace=False):
+            again[at] = f"new{draw.integers(0, 5000)}"
+        for doc, middle in ((i, shared), (1000 + i, again)):
+            around = [f"w{n}" for n in draw.integers(0, 5000, 120)]
+            rows.append((doc, " ".join([*around[:60], *middle, *around[60:]])))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    right = {r.doc_id for r in found if r.doc_id == r.other_id + 1000 and r.end > 60 and r.start < 160}
+    assert len(right) >= 135 and all(r.doc_id == r.other_id + 1000 for r in found)
+    assert all(r.similarity >= 0.8 - 1e-6 and 40 <= r.end - r.start <= 110 for r in found)
+
+
+def test_passages_reach_the_previous_holder_and_pass_copies_by(spark):
+    text = words(60).split()
+    parts = [text[:30], text[30:], text, [*text[:25], "changed", *text[26:]]]
+    rows = [(i, f"{words(20)} {' '.join(part)} {words(20)}") for i, part in enumerate(parts, 1)]
+    copies = [(i, rows[2][1]) for i in range(10, 40)]
+    found = passages.shared_passages(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(4, 3), *((i, 3) for i, _ in copies)}
+
+
 def test_passages_whose_halves_occur_earlier_elsewhere(spark):
     text = words(60).split()
     first, second, whole = " ".join(text[:30]), " ".join(text[30:]), " ".join(text)
