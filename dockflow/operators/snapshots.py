@@ -2,8 +2,9 @@
 
 Snapshots are bags of rows; "distinct rows" compare every column with NULL
 equal to NULL (grouping semantics). All operators here are expressed as
-aggregations over the union of both snapshots. Where rows are compared per key,
-the union is partitioned by the key first, so one shuffle serves both steps.
+aggregations over the union of both snapshots. Copies are merged before rows move, and
+unchanged rows travel to their key without their values, so a key with very many copies
+doesn't fill a task.
 """
 
 from __future__ import annotations
@@ -16,12 +17,11 @@ from pyspark.sql import functions as F
 from dockflow.functions.columns import differs
 
 
-def tag_rows(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per distinct row of either snapshot with flags ``in_old``/``in_new``, partitioned by key."""
+def tag_rows(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per distinct row of either snapshot with flags ``in_old``/``in_new``."""
     o = old.select(*columns, F.lit(True).alias("o"), F.lit(False).alias("n"))
     n = new.select(*columns, F.lit(False).alias("o"), F.lit(True).alias("n"))
-    both = o.unionByName(n).repartition(key)
-    return both.groupBy(*columns).agg(F.max("o").alias("in_old"), F.max("n").alias("in_new"))
+    return o.unionByName(n).groupBy(*columns).agg(F.max("o").alias("in_old"), F.max("n").alias("in_new"))
 
 
 def differing_columns(a: Column, b: Column, columns: Sequence[str]) -> Column:
@@ -54,7 +54,7 @@ def full_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str])
     For an updated key with exactly one distinct row per side, the sorted names
     of the differing columns; otherwise NULL.
     """
-    versions = per_key_versions(tag_rows(old, new, key, columns), key, columns).where(F.col("changed") == 1)
+    versions = per_key_versions(tag_rows(old, new, columns), key, columns).where(F.col("changed") == 1)
     kind = (
         F.when(F.col("old_rows") == 0, F.lit("inserted"))
         .when(F.col("new_rows") == 0, F.lit("deleted"))
@@ -67,7 +67,7 @@ def full_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str])
 
 def column_change_counts(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per non-key column, the keys (one distinct row on each side) whose value changed."""
-    versions = per_key_versions(tag_rows(old, new, key, columns), key, columns).where(
+    versions = per_key_versions(tag_rows(old, new, columns), key, columns).where(
         (F.col("old_rows") == 1) & (F.col("new_rows") == 1)
     )
     value_columns = [c for c in columns if c != key]

@@ -51,7 +51,6 @@ def revision_changes(docs: DataFrame) -> DataFrame:
     revisions = (
         docs.where(well_formed_object("document"))
         .select("document_id", "document")
-        .repartition("document_id")
         .distinct()
         .withColumn("updated", text_field("document", "updated_on_time"))
     )

@@ -62,9 +62,9 @@ FROM d
 def dedup_trips(t: DataFrame) -> DataFrame:
     """Distinct rows plus ``conflicting``: the trip_id has several distinct rows.
 
-    Rows are partitioned by trip_id once, for both the distinct rows and their count per id.
+    Copies are merged before rows are sent to their trip_id, so a much repeated trip stays small.
     """
-    distinct_rows = t.select(*TRIP_COLUMNS).repartition("trip_id").distinct()
+    distinct_rows = t.select(*TRIP_COLUMNS).distinct()
     versions = F.count(F.lit(1)).over(Window.partitionBy("trip_id"))
     return snake_case(distinct_rows).select(*SNAKE_COLUMNS, (versions > 1).alias("conflicting"))
 

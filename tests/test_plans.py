@@ -9,6 +9,7 @@ import pytest
 
 from dockflow.operators.changes import change_history
 from dockflow.operators.flatten import flatten_documents
+from dockflow.operators.snapshots import full_diff
 from dockflow.plans import documents, routes, snapshots, trips
 from dockflow.plans.subscriptions import subscription_documents
 from dockflow.sources import tables
@@ -68,6 +69,23 @@ def test_bike_pairing_is_range_partitioned_not_windowed_by_bike(spark, sf01):
     assert "batchevalpython" not in text and "arrowevalpython" not in text
 
 
+@pytest.mark.parametrize(
+    "compare",
+    [
+        lambda old, new: full_diff(old, new, "trip_id", old.columns),
+        lambda old, new: snapshots.dedup_trips(old),
+    ],
+)
+def test_copies_are_merged_before_rows_are_shuffled(spark, sf01, compare):
+    out = io.StringIO()
+    with redirect_stdout(out):
+        compare(tables.trips(spark, sf01), tables.trips_new(spark, sf01)).explain()
+    lines = out.getvalue().splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert below and all("Aggregate" in line or "Project" in line for line in below)
+    assert "Aggregate" in below[-1]
+
+
 def test_bucketed_snapshots_join_without_exchange(spark, sf01):
     from dockflow.session import scratch_database
 
