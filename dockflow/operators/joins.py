@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is shipped to every task only when it has at most this many rows.
+# A dimension is shipped to every task only when it has at most this many rows and bytes of values.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def is_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+def is_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows and ``max_bytes`` bytes, its values written as JSON.
+
+    Reads at most ``max_rows + 1`` rows.
+    """
+    row = F.struct(*[F.col(f"`{name}`") for name in dim.columns])
+    sizes = dim.limit(max_rows + 1).select(F.octet_length(F.to_json(row)).cast("long").alias("size"))
+    rows, size = sizes.agg(F.count(F.lit(1)), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, small: bool | None = None) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
+    """Mark ``dim`` for broadcast if it is small in rows and bytes.
 
-    The count stops at ``max_rows + 1`` rows, so the check is cheap even when
+    The check stops at ``max_rows + 1`` rows, so it is cheap even when
     the dimension turns out large; a large one is left to the planner, which
     then shuffles both sides (sort-merge join, adaptive skew splitting). Pass
     ``small`` when the same source was already checked.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.operators.graph import NotConverged, connected_components, hop_distances
+from dockflow.operators.joins import is_small
 from dockflow.plans.models import station_demand_forecast
 from dockflow.plans.sketches import sampled_route_summary
 from dockflow.sources.tables import TRIP_SCHEMA, trips, write_table
@@ -21,6 +22,13 @@ def test_graphs_that_do_not_converge_raise(spark):
     assert hop_distances(chain.toDF("src", "dst"), 0).count() == 8
 
 
+def test_only_tables_small_in_rows_and_bytes_are_broadcast(spark):
+    names = spark.range(20).select("id", F.repeat(F.lit("é"), 500).alias("long.name"))
+    assert is_small(names) and is_small(names.where("false"))
+    assert not is_small(names, max_rows=19)
+    assert not is_small(names, max_bytes=20_000)
+
+
 @pytest.mark.parametrize("stream", [route_summary_stream, trip_dedup_stream, late_trip_watermark_stream])
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path, stream):
     trips(spark, sf001).repartition(3).write.parquet(str(tmp_path / "trip_data.parquet"))
