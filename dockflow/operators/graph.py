@@ -94,32 +94,52 @@ def pagerank(
     raise NotConverged(f"ranks still change after {max_iter} steps")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest node id of each undirected connected component.
 
-    ``links``: (a, b) undirected pairs. Labels propagate as minima along links
-    until no label changes. Returns (id, component); raises ``NotConverged`` if
-    labels still change after ``max_iter`` rounds.
+    ``nodes``: (id); ``links``: (a, b) undirected pairs of them. Returns (id, component).
     """
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct().cache()
-    labels = _persist(nodes.select("id", F.col("id").alias("label")))
-    for i in range(1, max_iter + 1):
-        offers = labels.join(both, labels.id == both.src).groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
-        new = labels.join(offers, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"), F.col("label").alias("old")
-        )
-        new = _persist(new)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = new.drop("old")
-        if changed == 0:
-            break
-    else:
-        raise NotConverged(f"components still grow after {max_iter} rounds")
-    both.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+    roots = component_roots(links.select("a", "b"))
+    return nodes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("component")
+    )
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Map every node but the smallest of its component to that smallest node.
+
+    ``links`` has two columns of one ordered type, a row per link, in any direction;
+    nulls and links to itself are left out. Returns columns ``node`` and ``root``.
+    Each round points neighbours at the smallest node around them, and the loop ends
+    when a round changes nothing. Rounds are checkpointed; nothing comes to the driver
+    but a count and a checksum.
+    """
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    edges = _persist(links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct())
+    before = None
+    while (now := edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()) != before:
+        before = now
+        edges = _persist(_small_star(_large_star(edges)))
+    return edges
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link all larger neighbours of a node to the smallest of its neighbours and itself."""
+    both = edges.union(edges.select("root", "node")).toDF("at", "to")
+    least = both.groupBy("at").agg(F.min("to").alias("least"))
+    return (
+        both.where(F.col("to") > F.col("at"))
+        .join(least, "at")
+        .select(F.col("to").alias("node"), F.least("least", "at").alias("root"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    others = edges.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
+    return others.union(least.select("node", "least")).toDF("node", "root").distinct()
 
 
 def hop_distances(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame:

@@ -241,6 +241,23 @@ def well_formed_objects(docs: DataFrame, document: str = "document", into: str =
     return parsed_documents(docs, document, into, whole_lists=False).where(F.col(into).isNotNull() & ~F.col("malformed"))
 
 
+# What precedes a number in JSON text: strings, and numbers that need no change. Quantifiers
+# are possessive, so long texts don't deepen the matcher's stack.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+FRACTION = rf'(?s)\G(?<before>(?:[^"0-9-]|{_STRING}|-?[0-9]++(?![.eE]))*+)-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?'
+LONG_NUMBER = rf'(?s)\G(?<before>(?:[^"0-9]|{_STRING}|[0-9]{{1,18}}+(?![0-9]))*+)[0-9]++'
+
+
+def same_kinds(document: str | Column) -> Column:
+    """JSON text with other numbers of the same kind, for telling kinds apart.
+
+    A variant takes ``1.0`` for a whole number, and ``1e2`` and very long whole numbers for
+    doubles. Here a number written with a point or an exponent becomes 0.5, and a
+    whole number of over 18 digits becomes 1. Strings stay as they are.
+    """
+    return F.regexp_replace(F.regexp_replace(col(document), FRACTION, "${before}0.5"), LONG_NUMBER, "${before}1")
+
+
 #: Lets variants keep the last of a key's values in place of failing.
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
@@ -259,7 +276,8 @@ def _plain_type(found: DataType) -> DataType:
 def infer_schema(docs: DataFrame, document: str = "document") -> StructType:
     """The union schema of all well-formed JSON objects, fields sorted by name.
 
-    Whole numbers become bigint, other numbers double (both together double), other
+    Numbers written as whole become bigint, however long, and those with a point or an
+    exponent double, because no reader takes ``1.0`` for a bigint (both together double); other
     mixes of kinds string, fields only ever null string; objects become structs of the
     union of their fields. ``_corrupt_record`` appears when some non-empty document is
     malformed. Of a repeated key the last occurrence counts, at every level.
@@ -267,7 +285,7 @@ def infer_schema(docs: DataFrame, document: str = "document") -> StructType:
     Types are merged per field in one aggregation, inside each task first. One row per
     field name comes to the driver.
     """
-    entries = F.map_entries(F.from_json(col(document), "map<string,variant>", STRICT))
+    entries = F.map_entries(F.from_json(same_kinds(document), "map<string,variant>", STRICT))
     later = F.reverse(entries)
     names = later["key"]
     last = F.filter(later, lambda e, i: F.array_position(names, e["key"]) == i + 1)

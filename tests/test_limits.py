@@ -15,13 +15,18 @@ from dockflow.streaming.trips import late_trip_watermark_stream, route_summary_s
 
 def test_graphs_that_do_not_converge_raise(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(7)], "a long, b long")
-    with pytest.raises(NotConverged):
-        connected_components(spark.range(8), chain, max_iter=3)
     with pytest.raises(NotConverged):
         hop_distances(chain.toDF("src", "dst"), 0, max_iter=3)
     assert hop_distances(chain.toDF("src", "dst"), 0).count() == 8
 
 
+def test_components_of_a_chain_longer_than_any_round_limit(spark):
+    links = spark.range(1500).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(9000, 8000), (None, 3)], "a long, b long"))
+    nodes = spark.range(1501).union(spark.range(8000, 9001, 500))
+    found = {r.id: r.component for r in connected_components(nodes, links).collect()}
+    assert found == dict.fromkeys(range(1501), 0) | {8000: 8000, 8500: 8500, 9000: 8000}
+
+
 def test_only_tables_small_in_rows_and_bytes_are_broadcast(spark):
     names = spark.range(20).select("id", F.repeat(F.lit("é"), 500).alias("long.name"))
     assert is_small(names) and is_small(names.where("false"))

@@ -94,3 +94,21 @@ def test_schema_counts_documents_that_repeat_a_key_further_down(spark):
     rows = [('{"a": 1}',), ('{"a": 1.5, "b": {"x": "old", "x": 2}, "c": [{"y": 1, "y": true}]}',)]
     found = {f.name: f.dataType.simpleString() for f in infer_schema(spark.createDataFrame(rows, "document string"))}
     assert found == {"a": "double", "b": "struct<x:bigint>", "c": "array<struct<y:boolean>>"}
+
+
+@pytest.mark.parametrize(
+    "number, kind",
+    [("1", "bigint"), ("-0", "bigint"), ("9" * 42, "bigint"), ("-" + "1" * 19, "bigint"), ("1.0", "double"), ("1e2", "double"),
+     ("-1E-2", "double"), ("0.50", "double"), ("1" * 40 + ".5", "double")],
+)
+def test_numbers_are_whole_if_written_so(spark, number, kind):
+    # Documents made up for the test; the strings look like numbers or end in an escaped quote.
+    text = f'{{"a":{number},"b":{{"1.5":[{number},3]}},"c 2.5":"x\\\\","d":"\\"1e5, {"7" * 50}","e":true}}'
+    found = {f.name: f.dataType.simpleString() for f in infer_schema(spark.createDataFrame([(text,)], "document string"))}
+    assert found == {"a": kind, "b": f"struct<1.5:array<{kind}>>", "c 2.5": "string", "d": "string", "e": "boolean"}
+
+
+def test_schema_of_a_very_long_document(spark):
+    text = '{"a":[' + "1,2.5," * 300_000 + '3],"b":"' + r"\"1.5" * 300_000 + '"}'
+    found = {f.name: f.dataType.simpleString() for f in infer_schema(spark.createDataFrame([(text,)], "document string"))}
+    assert found == {"a": "array<double>", "b": "string"}
