@@ -25,7 +25,8 @@ FIRST_BLOCK = 512
 BLOCK = 256
 ROWS_PER_SHARD = 50_000
 LEAST_SHARDS = 12
-QUERIES_PER_BLOCK = 4096
+#: Each block of queries gets a copy of every graph, so blocks are as large as shards.
+QUERIES_PER_BLOCK = ROWS_PER_SHARD
 
 
 def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
