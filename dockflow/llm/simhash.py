@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.components import connected_components
 from dockflow.llm.tokens import release_memory
+from dockflow.operators.graph import component_roots
 from dockflow.session import checkpoint_root
 from dockflow.sources.tables import read_table
 
@@ -163,7 +163,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
     overfull = links.where("other is null").select("print").distinct()
     if not overfull.isEmpty():
         links = links.union(_bucket_links(overfull, blocks=16, limit=BUCKET_LIMIT))
-    roots = connected_components(links.where("other is not null"))
+    roots = component_roots(links.where("other is not null"))
     placed = prints.join(roots, prints["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )

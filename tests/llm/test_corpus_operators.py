@@ -15,9 +15,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from dockflow.llm import exact_dedup, hnsw, mixing, packing, passages, quality, ranges, revisits, sharding, simhash, substring_dedup
-from dockflow.llm.components import connected_components
 from dockflow.llm.substring_dedup import remove_repeated_passages
 from dockflow.llm.suffixes import suffix_array
+from dockflow.operators.graph import component_roots
 
 RNG = np.random.default_rng(5)
 WORDS = [f"{a}{b}" for a in "ka lo mi nu re sa to vi".split() for b in "rin tas mel dop gus".split()]
@@ -196,7 +196,7 @@ def test_one_of_each_near_group_stays(docs, none):
 
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (7, 7), (None, 3)], "a long, b long")
-    assert {r.node: r.root for r in connected_components(links).collect()} == {i: 0 for i in range(1, 21)} | {50: 40}
+    assert {r.node: r.root for r in component_roots(links).collect()} == {i: 0 for i in range(1, 21)} | {50: 40}
 
 
 def test_neighbours_reach_brute_force(spark):
