@@ -262,7 +262,7 @@ def test_fuzzy_passages(spark, docs, none):
     changed[20], changed[60] = "other", "words"
     more = spark.createDataFrame([(70, f"{words(15)} {' '.join(changed)}", "a", "x", 0)], SCHEMA)
     pairs = {(r.doc_id, r.other_id) for r in passages.shared_passages(docs.union(more)).collect()}
-    assert pairs == {(4, 1), (70, 1)}
+    assert pairs == {(4, 1), (70, 1), (70, 4)}
     assert passages.shared_passages(none).count() == 0
 
 
@@ -284,6 +284,16 @@ def test_passages_with_changed_words_are_found(spark, changed):
     assert all(r.similarity >= 0.8 - 1e-6 and 40 <= r.end - r.start <= 110 for r in found)
 
 
+def test_changed_passages_are_linked_to_every_earlier_text(spark):
+    draw = np.random.default_rng(3)
+    shared, rows = [f"w{n}" for n in draw.integers(0, 5000, 100)], []
+    for i in range(6):  # versions of one passage made up for the test, each with words of its own
+        version = [f"v{i}" if at % 18 == 3 * i else w for at, w in enumerate(shared)]
+        rows.append((i, " ".join([*(f"a{i}x{n}" for n in range(30)), *version, *(f"b{i}x{n}" for n in range(30))])))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(a, b) for a in range(6) for b in range(a)}
+
+
 def test_passages_reach_the_previous_holder_and_pass_copies_by(spark):
     text = words(60).split()
     parts = [text[:30], text[30:], text, [*text[:25], "changed", *text[26:]]]
